@@ -49,14 +49,15 @@ def parse_whole_number(c: Column | str) -> Column:
     return parse_decimal(c, 38, 0)
 
 
-def parse_iso_timestamp(c: Column | str) -> Column:
+def parse_iso_timestamp(c: Column | str, trim: bool = True) -> Column:
     """Zone-less timestamp from ISO text.
 
     Accepts a date, then 'T' or a space and hh:mm:ss with an optional
     fraction, then an optional 'Z' or +hh:mm offset, which is dropped so the
     wall clock is kept. A bare date is midnight. Anything else is NULL.
+    Surrounding spaces are ignored unless ``trim`` is false.
     """
-    text = F.trim(_col(c))
+    text = F.trim(_col(c)) if trim else _col(c)
     wall_clock = F.regexp_replace(text, ISO_ZONE + "$", "")
     return F.when(
         text.rlike(ISO_TIMESTAMP),

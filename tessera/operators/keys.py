@@ -67,3 +67,32 @@ def dense_keys(df: DataFrame, key_col: str, value_col: str, start: int = 1) -> D
     """
     values = df.select(value_col).filter(F.col(value_col).isNotNull()).distinct()
     return with_row_numbers(values, key_col, order_by=[value_col], start=start).select(key_col, value_col)
+
+
+class Sequence:
+    """A number sequence whose high-water mark is stored with the data.
+
+    Each call to :meth:`assign` numbers a batch with ``start + step * k``,
+    continuing after the previous batch, and then stores the next value as a
+    new version of a one-row table. Numbers are never reused, even if rows
+    are deleted later.
+    """
+
+    def __init__(self, store, name: str, start: int = 1, step: int = 1):
+        self.store, self.name, self.start, self.step = store, name, start, step
+
+    def next_value(self) -> int:
+        if not self.store.exists(self.name):
+            return self.start
+        return int(self.store.read(self.name).first()["next_value"])
+
+    def assign(self, df: DataFrame, col_name: str, order_by=None) -> DataFrame:
+        """Number ``df`` from the sequence; returns the numbered rows (checkpointed)."""
+        first = self.next_value()
+        numbered = with_row_numbers(df, col_name, order_by=order_by, start=first, step=self.step)
+        numbered = numbered.checkpoint(eager=True)
+        count = numbered.count()
+        spark = df.sparkSession
+        mark = spark.createDataFrame([(first + self.step * count,)], "next_value long")
+        self.store.replace(self.name, mark)
+        return numbered

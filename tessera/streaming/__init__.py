@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental merges and counts over landing folders."""
