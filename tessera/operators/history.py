@@ -16,11 +16,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_by_key
+from tessera.session import shared_dir
 from tessera.storage import TableStore
 
 HISTORY_COLUMNS = ("valid_from", "valid_to", "is_current")
 
 
+def next_within_key(df: DataFrame, key: str, order_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = the next greater ``order_col`` value of the same key (NULL for the last).
+
+    ``order_col`` values must be distinct within a key. Rows are first
+    range-partitioned on (key, order), so a key with a very large number of
+    rows is spread over several partitions instead of one task. The next
+    value is found within each (key, partition) piece with ``lead``; the last
+    row of a piece then takes the first value of the key's following piece,
+    found from one summary row per piece.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = (
+        df.repartitionByRange(n, F.col(key), F.col(order_col))
+        .withColumn("_piece", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy(key, "_piece").orderBy(order_col)
+    local = pieces.withColumn(out_col, F.lead(order_col).over(within))
+    firsts = pieces.groupBy(key, "_piece").agg(F.min(order_col).alias("_first"))
+    following = Window.partitionBy(key).orderBy("_piece")
+    bridges = firsts.withColumn("_next_first", F.lead("_first").over(following)).select(key, "_piece", "_next_first")
+    return (
+        local.join(bridges, [key, "_piece"], "left")
+        .withColumn(out_col, F.coalesce(F.col(out_col), F.col("_next_first")))
+        .drop("_piece", "_next_first")
+    )
+
+
 def snapshot_frames(
     history: DataFrame | None,
     source: DataFrame,
@@ -52,10 +83,9 @@ def snapshot_frames(
             .drop("_open_at")
         )
 
-    chain = Window.partitionBy(key).orderBy(F.col(updated_at))
     new_versions = (
-        candidates.withColumn("valid_from", F.col(updated_at))
-        .withColumn("valid_to", F.lead(updated_at).over(chain))
+        next_within_key(candidates, key, updated_at, "valid_to")
+        .withColumn("valid_from", F.col(updated_at))
         .withColumn("is_current", F.col("valid_to").isNull())
         .select(*cols, *HISTORY_COLUMNS)
     )

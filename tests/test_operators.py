@@ -123,3 +123,18 @@ def test_checks_and_fingerprint(spark):
 
 def test_scratch_dirs_are_unique(spark):
     assert scratch_dir(spark, "x") != scratch_dir(spark, "x")
+
+
+def test_next_within_key_with_a_hot_key(spark):
+    from tessera.operators.history import next_within_key
+
+    hot = spark.range(0, 3000).select(F.lit("hot").alias("k"), (F.col("id") * 3).alias("t"))
+    cold = spark.range(0, 200).select(F.format_string("c%d", (F.col("id") % 40).cast("int")).alias("k"), F.col("id").alias("t"))
+    df = hot.unionByName(cold)
+    got = rows(next_within_key(df, "k", "t", "nxt"), "k", "t", "nxt")
+    data = sorted((r["k"], r["t"]) for r in df.collect())
+    expected = []
+    for i, (k, t) in enumerate(data):
+        nxt = data[i + 1][1] if i + 1 < len(data) and data[i + 1][0] == k else None
+        expected.append((k, t, nxt))
+    assert got == rows(spark.createDataFrame(expected, "k string, t long, nxt long"), "k", "t", "nxt")
