@@ -62,3 +62,22 @@ def flatten(df: DataFrame, doc: Column | str, json_path: str, element: str = "el
     if index is None:
         return df.select("*", F.explode(arr).alias(element))
     return df.select("*", F.posexplode(arr).alias(index, element))
+
+
+def read_json_documents(spark, paths, strip_outer_array: bool = False) -> DataFrame:
+    """JSON files as one variant column ``doc``: one row per document, or per
+    element of each file's outer array when ``strip_outer_array`` is set.
+
+    A file holding one outer array cannot be split, so such input scales by
+    the number of files; JSON Lines files split freely.
+    """
+    if strip_outer_array:
+        whole = spark.read.option("wholetext", "true").text(paths)
+        arrays = whole.select(F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>").alias("arr"))
+        return arrays.select(F.explode("arr").alias("doc"))
+    return spark.read.option("singleVariantColumn", "doc").json(paths)
+
+
+def is_timestamp_without_zone(value: Column | str) -> Column:
+    """True when a value, wrapped as a variant, is a zone-less timestamp."""
+    return F.schema_of_variant(_col(value).cast("variant")) == "TIMESTAMP_NTZ"

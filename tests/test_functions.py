@@ -88,3 +88,40 @@ def test_post_date(spark):
 def test_sum_of_three(spark):
     df = spark.createDataFrame([(decimal.Decimal("-10.5"), decimal.Decimal("2"), decimal.Decimal("1000"))], "a decimal(12,2), b decimal(12,2), c decimal(12,2)")
     assert df.select(sum_of_three("a", "b", "c")).first()[0] == decimal.Decimal("991.50")
+
+
+def test_sql_functions_match_column_functions(spark):
+    from tessera.functions import register_sql_functions
+
+    register_sql_functions(spark)
+    row = spark.sql("SELECT title_case(\"o'NEIL  mcDONALD\") AS t, sum_of_three(-10.5, 2, 1000) AS s").first()
+    assert row["t"] == "O'neil  Mcdonald"
+    assert float(row["s"]) == 991.5
+
+
+def test_json_documents_and_folder_load(spark, tmp_path):
+    import json
+
+    from tessera.sources.documents import is_timestamp_without_zone, read_json_documents
+    from tessera.storage import AppendTable
+    from tessera.streaming.folder_load import load_folder
+
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    # Made-up event documents for the test.
+    (folder / "a.json").write_text(json.dumps([{"e": "login"}, None, {"e": "logout"}]))
+    docs = read_json_documents(spark, str(folder), strip_outer_array=True)
+    assert docs.count() == 3
+    flag = spark.sql("SELECT TIMESTAMP_NTZ'2020-01-01 00:00:00' AS t, TIMESTAMP'2020-01-01 00:00:00' AS z")
+    assert tuple(flag.select(is_timestamp_without_zone("t"), is_timestamp_without_zone("z")).first()) == (True, False)
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "1.csv").write_text("a,1\nb,2\n")
+    table = AppendTable(spark, str(tmp_path / "table"))
+    schema = spark.createDataFrame([], "k string, v int").schema
+    first = load_folder(spark, str(landing), "csv", schema, table, str(tmp_path / "ckpt"))
+    assert first.count() == 2
+    (landing / "2.csv").write_text("c,3\n")
+    again = load_folder(spark, str(landing), "csv", schema, table, str(tmp_path / "ckpt"))
+    assert sorted(r["k"] for r in again.collect()) == ["a", "b", "c"]
