@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_by_key
@@ -114,3 +114,27 @@ def snapshot(
     """Run one snapshot of ``source`` into history table ``name``; returns the new version."""
     history = store.read(name) if store.exists(name) else None
     return store.replace(name, snapshot_frames(history, source, key, updated_at, columns))
+
+
+def replay_snapshots(
+    store: TableStore,
+    name: str,
+    source: DataFrame,
+    key: str,
+    updated_at: str,
+    columns: Sequence[str],
+    batch_of: Column,
+) -> DataFrame:
+    """Replay ``source`` as a series of batches, one snapshot run per batch, in batch order.
+
+    ``batch_of`` assigns each row its batch (for example the calendar date of
+    its change time). Only the list of distinct batch values reaches the
+    driver; each run reads the history left by the previous run and writes the
+    next version, so an interrupted replay resumes from the last written run.
+    """
+    tagged = source.withColumn("_batch", batch_of).filter(F.col("_batch").isNotNull())
+    batches = [r[0] for r in tagged.select("_batch").distinct().orderBy("_batch").collect()]
+    tagged = tagged.checkpoint(eager=True)
+    for value in batches:
+        snapshot(store, name, tagged.filter(F.col("_batch") == F.lit(value)), key, updated_at, columns)
+    return store.read(name)

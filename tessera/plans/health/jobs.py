@@ -434,3 +434,24 @@ def check_fingerprint(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order-free fingerprint of each landing table."""
     m = _models(spark, raw_dir)
     return union_all([fingerprint(m.raw(name), name) for name in RAW_TABLES])
+
+
+def patients_snapshot_replay(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Replay bronze patients in daily batches of update date, one snapshot run per day.
+
+    Each run is a few Spark jobs, so the replay costs one short pipeline per
+    distinct day; the result equals :func:`patients_snapshot` over all rows.
+    """
+    from tessera.operators.history import replay_snapshots
+
+    bronze = _models(spark, raw_dir).bronze("bronze_patients")
+    store = _store(spark, "snapshots")
+    return replay_snapshots(
+        store,
+        "patients_history",
+        bronze,
+        "patient_id",
+        "updated_at",
+        PATIENT_HISTORY_COLUMNS,
+        F.col("updated_at").cast("date"),
+    )

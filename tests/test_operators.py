@@ -138,3 +138,23 @@ def test_next_within_key_with_a_hot_key(spark):
         nxt = data[i + 1][1] if i + 1 < len(data) and data[i + 1][0] == k else None
         expected.append((k, t, nxt))
     assert got == rows(spark.createDataFrame(expected, "k string, t long, nxt long"), "k", "t", "nxt")
+
+
+def test_replay_in_batches_equals_one_run(spark):
+    from tessera.operators.history import replay_snapshots
+
+    cols = ["id", "city", "updated_at"]
+    d = dt.datetime
+    data = [
+        ("p", "A", d(2020, 1, 1, 8)), ("p", "B", d(2020, 1, 1, 9)), ("p", "C", d(2020, 1, 3)),
+        ("q", "X", d(2020, 1, 3)), ("q", "X2", d(2020, 1, 3)), ("q", "Y", d(2020, 1, 2)), ("r", "Z", None),
+    ]
+    src = spark.createDataFrame(data, "id string, city string, updated_at timestamp_ntz")
+    replayed = replay_snapshots(TableStore(spark, scratch_dir(spark, "r")), "h", src, "id", "updated_at", cols, F.to_date("updated_at"))
+    one = snapshot(TableStore(spark, scratch_dir(spark, "o")), "h", src, "id", "updated_at", cols)
+    keep = ("id", "valid_from", "valid_to", "is_current")
+    assert rows(replayed, *keep) == rows(one, *keep)
+    assert rows(one, "id", "valid_from", "valid_to") == [
+        ("p", d(2020, 1, 1, 8), d(2020, 1, 1, 9)), ("p", d(2020, 1, 1, 9), d(2020, 1, 3)), ("p", d(2020, 1, 3), None),
+        ("q", d(2020, 1, 2), d(2020, 1, 3)), ("q", d(2020, 1, 3), None),
+    ]
