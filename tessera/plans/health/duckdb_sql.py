@@ -285,3 +285,136 @@ DATA_TEST_RESULTS_SQL = _with(
     + "\nUNION ALL ".join(_TEST_ROWS)
     + ")\nSELECT layer, model, column_name, test, failures, failures = 0 AS passed FROM tests",
 )
+
+CHECK_UNIQUE_KEYS_SQL = _with(
+    SILVER_CTES,
+    """SELECT 'silver_conditions' AS model, condition_id AS key_value, count(*) AS occurrences
+FROM silver_conditions WHERE condition_id IS NOT NULL GROUP BY condition_id HAVING count(*) > 1
+UNION ALL
+SELECT 'silver_procedures', procedure_id, count(*) FROM silver_procedures
+WHERE procedure_id IS NOT NULL GROUP BY procedure_id HAVING count(*) > 1
+UNION ALL
+SELECT 'silver_medications', medication_id, count(*) FROM medications_keyed
+WHERE medication_id IS NOT NULL GROUP BY medication_id HAVING count(*) > 1""",
+)
+
+CHECK_NOT_NULL_KEYS_SQL = _with(
+    ALL_BRONZE,
+    """SELECT 'bronze_encounters' AS model, 'payor_id' AS column_name, encounter_id AS row_id FROM bronze_encounters WHERE payor_id IS NULL
+UNION ALL SELECT 'bronze_encounters', 'provider_id', encounter_id FROM bronze_encounters WHERE provider_id IS NULL
+UNION ALL SELECT 'bronze_procedures', 'encounter_id', patient_id FROM bronze_procedures WHERE encounter_id IS NULL
+UNION ALL SELECT 'bronze_claims', 'provider_id', claim_id FROM bronze_claims WHERE provider_id IS NULL""",
+)
+
+CHECK_FACT_RELATIONSHIPS_SQL = _with(
+    GOLD_CTES,
+    "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS column_name, {c} AS key_value, count(*) AS fact_rows FROM fact
+WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM {d} WHERE {c} IS NOT NULL) GROUP BY {c}"""
+        for c, d in [
+            ("patient_id", "dim_patients"),
+            ("provider_id", "dim_providers"),
+            ("organization_id", "dim_organizations"),
+            ("payor_id", "dim_payors"),
+        ]
+    ),
+)
+
+CHECK_EXPECTED_COUNTS_SQL = _with(
+    GOLD_CTES,
+    """, checks AS (
+  SELECT 'HC01' AS step, CAST((SELECT count(*) FROM bronze_encounters) AS DECIMAL(38,0)) AS actual,
+         CAST((SELECT count(*) FROM raw_encounters) AS DECIMAL(38,0)) AS expected,
+         'bronze encounters keep every landed row' AS description
+  UNION ALL
+  SELECT 'HC02', CAST((SELECT count(*) FROM silver_encounters) AS DECIMAL(38,0)),
+         CAST((SELECT count(DISTINCT trim(id, ' ')) FROM raw_encounters) AS DECIMAL(38,0)),
+         'silver encounters hold one row per encounter id'
+  UNION ALL
+  SELECT 'HC03', CAST((SELECT count(*) FROM dim_date) AS DECIMAL(38,0)),
+         CAST((SELECT coalesce(least(3660, hi - lo + 1), 0) FROM date_bounds) AS DECIMAL(38,0)),
+         'date dimension spans the encounter start dates')
+SELECT step, actual IS NOT DISTINCT FROM expected AS passed, actual, expected, description FROM checks""",
+)
+
+_RAW_COLUMNS = {RAW_OF[name]: [src for _, src, _ in spec] for name, spec in BRONZE_SPECS.items()}
+
+CHECK_ROW_COUNTS_SQL = _with(
+    SILVER_CTES,
+    "\nUNION ALL\n".join(
+        f"""SELECT '{raw}' AS table_name, (SELECT count(*) FROM {raw}) AS raw_rows,
+       (SELECT count(*) FROM bronze_{raw[4:]}) AS bronze_rows, (SELECT count(*) FROM silver_{raw[4:]}) AS silver_rows,
+       (SELECT count(*) FROM {raw}) = (SELECT count(*) FROM bronze_{raw[4:]}) AS bronze_matches"""
+        for raw in _RAW_COLUMNS
+    ),
+)
+
+CHECK_FINGERPRINT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{raw}' AS table_name, count(*) AS row_count,
+       CAST(coalesce(sum(CAST(('0x' || substr(md5(concat_ws('|', {", ".join(f"coalesce({c}, '\\N')" for c in cols)})), 1, 15)) AS UBIGINT)), 0) AS DECIMAL(38,0)) AS fingerprint
+FROM {raw}"""
+    for raw, cols in _RAW_COLUMNS.items()
+)
+
+
+def _residue_sql() -> str:
+    from tessera.plans.health.bronze import DATE, MONEY, TEXT, TIMESTAMP, WHOLE, _DUCK
+
+    parts = []
+    for name, spec in BRONZE_SPECS.items():
+        raw = RAW_OF[name]
+        for rule, kinds in [("padded", (TEXT,)), ("junk_number", (MONEY, WHOLE)), ("junk_time", (DATE, TIMESTAMP))]:
+            cols = [(src, kind) for _, src, kind in spec if kind in kinds]
+            if not cols:
+                parts.append(f"SELECT '{raw}' AS table_name, '{rule}' AS rule, CAST(0 AS BIGINT) AS rows")
+                continue
+            if rule == "padded":
+                conds = [f"regexp_matches({c}, '^[ \\t\\r\\n]|[ \\t\\r\\n]$')" for c, _ in cols]
+            else:
+                conds = [f"(trim({c}, ' ') <> '' AND ({_DUCK[k](c)}) IS NULL)" for c, k in cols]
+            cond = " OR ".join(f"coalesce({x}, false)" for x in conds)
+            parts.append(f"SELECT '{raw}' AS table_name, '{rule}' AS rule, count(*) FILTER (WHERE {cond}) AS rows FROM {raw}")
+    body = "\nUNION ALL\n".join(parts)
+    return f"WITH r AS ({body})\nSELECT * FROM r UNION ALL SELECT 'ALL', 'ALL', CAST(sum(rows) AS BIGINT) FROM r"
+
+
+CHECK_RESIDUE_SQL = _residue_sql()
+
+PATIENT_SURROGATE_KEYS_SQL = _with(
+    ALL_BRONZE,
+    """SELECT row_number() OVER (ORDER BY patient_id) AS patient_key, patient_id
+FROM (SELECT DISTINCT patient_id FROM bronze_patients WHERE patient_id IS NOT NULL)""",
+)
+
+CLAIMS_SEQUENCE_BATCHES_SQL = _with(
+    SILVER_CTES,
+    """, d AS (SELECT DISTINCT * FROM silver_claims),
+b AS (SELECT *, CASE WHEN service_date IS NULL OR service_date < DATE '2020-01-01' THEN 1 ELSE 2 END AS batch FROM d),
+n AS (SELECT claim_id, batch,
+             row_number() OVER (ORDER BY batch, claim_id, service_date NULLS FIRST) AS overall FROM b)
+SELECT 1 + 2 * (overall - 1) AS claim_seq, claim_id, batch FROM n""",
+)
+
+DELETE_CLOSED_CLAIMS_SQL = _with(
+    SILVER_CTES,
+    """SELECT * FROM silver_claims
+WHERE NOT coalesce(claim_status = 'CLOSED' AND service_date < DATE '2018-01-01', false)""",
+)
+
+PAYORS_INSERT_ROWS_SQL = _with(
+    SILVER_CTES,
+    """SELECT * FROM silver_payors
+UNION ALL SELECT 'PAYOR-LOCAL-01', 'Coastal Test Plan', NULL, NULL
+UNION ALL SELECT 'PAYOR-LOCAL-02', NULL, NULL, NULL""",
+)
+
+ENCOUNTERS_PARAM_APPEND_SQL = _with(
+    SILVER_CTES,
+    """SELECT 1 AS run_no, encounter_id, encounter_class, start_time FROM silver_encounters
+WHERE encounter_class = 'emergency' AND start_time >= TIMESTAMP '2023-01-01 00:00:00'
+UNION ALL
+SELECT 2, encounter_id, encounter_class, start_time FROM silver_encounters
+WHERE encounter_class = 'inpatient' AND start_time >= TIMESTAMP '2024-01-01 00:00:00'""",
+)
+
+TYPED_ORGANIZATIONS_SQL = _with(ALL_BRONZE, "SELECT * FROM bronze_organizations")

@@ -141,3 +141,9 @@ latest AS (SELECT patient_id, first_name, last_name FROM (
 SELECT e.encounter_id, e.patient_id, l.first_name, l.last_name, e.provider_id, p.doctor_name
 FROM silver_encounters e JOIN latest l ON e.patient_id = l.patient_id
 JOIN silver_providers p ON e.provider_id = p.provider_id"""
+
+NAME_TITLE_CASE_SQL = f"""WITH {ALL_BRONZE}
+SELECT patient_id,
+       array_to_string(list_transform(string_split(first_name, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS first_name_tc,
+       array_to_string(list_transform(string_split(last_name, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS last_name_tc
+FROM bronze_patients"""
