@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_post_date
-from tessera.sources.documents import array_length, flatten, integer_at, parse_document, path, text_at
+from tessera.sources.documents import array_length, flatten, integer_at, parse_document, text_at
 
 
 def _posts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def posts_by_date(spark: SparkSession, table_dir: str) -> DataFrame:
     posts = _posts(spark, table_dir)
     first_tag = text_at("doc", "$.entities.hashtags[0].text")
     return (
-        posts.filter(path("doc", "$.entities.hashtags[0].text").isNotNull())
+        posts.filter(first_tag.isNotNull())
         .select(
             integer_at("doc", "$.id").alias("post_id"),
             parse_post_date(text_at("doc", "$.created_at")).alias("created_date"),

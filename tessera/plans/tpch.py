@@ -4,12 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
 
 
+def calendar_date(df: DataFrame, col: str):
+    """The calendar date of a date or timestamp column, independent of the session time zone.
+
+    An instant (TIMESTAMP) is read on the UTC calendar; zone-less values and
+    dates keep their own calendar date.
+    """
+    if isinstance(df.schema[col].dataType, T.TimestampType):
+        days = F.floor(F.unix_micros(F.col(col)) / F.lit(86_400_000_000)).cast("int")
+        return F.date_from_unix_date(days)
+    return F.col(col).cast("date")
+
+
 def order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Per customer: first and latest order date and number of orders.
 
@@ -17,8 +30,8 @@ def order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
     customer-sized; customers without orders keep NULL dates and 0.
     """
     per_customer = orders.groupBy(F.col("o_custkey").alias("customer_id")).agg(
-        F.min(F.col("o_orderdate").cast("date")).alias("first_order_date"),
-        F.max(F.col("o_orderdate").cast("date")).alias("most_recent_order_date"),
+        F.min(calendar_date(orders, "o_orderdate")).alias("first_order_date"),
+        F.max(calendar_date(orders, "o_orderdate")).alias("most_recent_order_date"),
         F.count(F.lit(1)).alias("number_of_orders"),
     )
     return customers.select(F.col("c_custkey").alias("customer_id"), F.col("c_name").alias("customer_name")).join(
