@@ -90,3 +90,67 @@ def upsert(
     target = store.read(name) if store.exists(name) else None
     merged = merge_frames(target, source, key, order_by, keep_null_keys)
     return store.replace(name, merged)
+
+
+class BucketedTable:
+    """A keyed table stored in hash buckets, so a merge rewrites only the buckets it touches.
+
+    Rows are placed in bucket ``pmod(xxhash64(key), buckets)``, one Parquet
+    partition folder per bucket. A merge reads only the buckets that occur in
+    the source (partition pruning), merges them with the source, cuts the
+    lineage with a reliable checkpoint, and replaces just those partitions
+    (dynamic partition overwrite). The cost of a small incremental batch is
+    therefore proportional to the touched buckets, not to the whole table.
+    The merge is idempotent, so a rerun after a failure converges to the same
+    table.
+    """
+
+    def __init__(self, spark, path: str, key: str | Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = _as_list(key)
+        self.buckets = buckets
+
+    def _bucket(self) -> Column:
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        from tessera.storage import path_exists
+
+        return path_exists(self.spark, f"{self.path}/_SUCCESS")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop("_bucket")
+
+    def merge(self, source: DataFrame, order_by: Sequence[Column | str] | None = None) -> DataFrame:
+        """Merge ``source`` (rules of :func:`merge_frames`; NULL keys are not stored)."""
+        from pyspark.sql import functions as F
+
+        from tessera.session import shared_dir
+
+        shared_dir(self.spark)
+        columns = source.columns
+        keyed = source
+        for k in self.keys:
+            keyed = keyed.filter(F.col(k).isNotNull())
+        if order_by is None:
+            keyed = latest_by_key(keyed, self.keys, [F.lit(0)])
+        if not self.exists():
+            first = merge_frames(None, keyed, self.keys, order_by).withColumn("_bucket", self._bucket())
+            first.write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
+            return self.read()
+        touched = [r[0] for r in keyed.select(self._bucket().alias("b")).distinct().collect()]
+        if not touched:
+            return self.read()
+        current = self.spark.read.parquet(self.path).filter(F.col("_bucket").isin(touched)).select(*columns)
+        merged = merge_frames(current, keyed, self.keys, order_by).withColumn("_bucket", self._bucket())
+        merged = merged.checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(self.path)
+        )
+        return self.read()

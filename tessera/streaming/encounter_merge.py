@@ -6,8 +6,10 @@ same winner rule (latest stop, then highest claim cost, then highest
 coverage). Because "keep the winner" is associative and commutative, the
 final table does not depend on how the stream is split into batches or in
 which order they arrive, and replaying a batch after a restart changes
-nothing. Progress is kept in the stream's checkpoint folder; the table is a
-versioned table, so an interrupted write never becomes visible.
+nothing. Progress is kept in the stream's checkpoint folder. The table is
+stored in hash buckets of encounter_id, so a micro-batch rewrites only the
+buckets its ids fall into; a batch replayed after an interrupted write
+converges to the same table because the merge is idempotent.
 """
 
 from __future__ import annotations
@@ -15,30 +17,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tessera.operators.merge import merge_frames
+from tessera.operators.merge import BucketedTable
 from tessera.plans.health.bronze import BRONZE_SPECS, bronze_view
 from tessera.plans.health.silver import ENCOUNTER_ORDER, latest_encounters
-from tessera.storage import TableStore
 
 RAW_ENCOUNTER_SCHEMA = T.StructType(
     [T.StructField(src, T.StringType()) for _, src, _ in BRONZE_SPECS["bronze_encounters"]]
 )
 
 
-def merge_encounter_batch(store: TableStore, name: str, batch: DataFrame) -> None:
-    """Merge one batch of raw encounter rows into table ``name``."""
+def merge_encounter_batch(table: BucketedTable, batch: DataFrame) -> None:
+    """Merge one batch of raw encounter rows into the silver table."""
     source = latest_encounters(bronze_view(batch, "bronze_encounters"))
-    target = store.read(name) if store.exists(name) else None
-    store.replace(name, merge_frames(target, source, "encounter_id", order_by=ENCOUNTER_ORDER))
+    table.merge(source, order_by=ENCOUNTER_ORDER)
 
 
 def run_encounter_stream(
     spark: SparkSession,
     landing_dir: str,
-    store: TableStore,
+    table_path: str,
     checkpoint_dir: str,
-    name: str = "silver_encounters",
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Process every raw encounter file available under ``landing_dir``; returns the table.
 
@@ -46,15 +46,16 @@ def run_encounter_stream(
     micro-batches, and stops. Rerunning with the same checkpoint resumes
     after the last committed batch.
     """
+    table = BucketedTable(spark, table_path, "encounter_id", buckets)
     reader = spark.readStream.schema(RAW_ENCOUNTER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _batch_id: merge_encounter_batch(store, name, batch))
+        stream.writeStream.foreachBatch(lambda batch, _batch_id: merge_encounter_batch(table, batch))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return store.read(name)
+    return table.read()

@@ -158,3 +158,27 @@ def test_replay_in_batches_equals_one_run(spark):
         ("p", d(2020, 1, 1, 8), d(2020, 1, 1, 9)), ("p", d(2020, 1, 1, 9), d(2020, 1, 3)), ("p", d(2020, 1, 3), None),
         ("q", d(2020, 1, 2), d(2020, 1, 3)), ("q", d(2020, 1, 3), None),
     ]
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark):
+    import os
+
+    from tessera.operators.merge import BucketedTable
+
+    path = scratch_dir(spark, "bucketed")
+    table = BucketedTable(spark, path, "id", buckets=8)
+    first = spark.range(0, 400).select(F.col("id").cast("string").alias("id"), F.lit(1).alias("v"))
+    table.merge(first, order_by=["v"])
+    local = path.replace("file:", "")
+    stamps = {b: os.path.getmtime(os.path.join(local, b)) for b in os.listdir(local) if b.startswith("_bucket=")}
+    change = spark.createDataFrame([("7", 2), ("1000", 5)], "id string, v int")
+    got = table.merge(change, order_by=["v"])
+    assert got.count() == 401
+    assert rows(got.filter("id IN ('7', '1000', '8')"), "id", "v") == [("1000", 5), ("7", 2), ("8", 1)]
+    touched = {r[0] for r in change.select(F.pmod(F.xxhash64("id"), F.lit(8))).collect()}
+    after = {b: os.path.getmtime(os.path.join(local, b)) for b in stamps}
+    untouched = [b for b in stamps if int(b.split("=")[1]) not in touched]
+    assert untouched and all(after[b] == stamps[b] for b in untouched)
+    before = rows(got, "id", "v")
+    again = table.merge(change, order_by=["v"])
+    assert rows(again, "id", "v") == before
