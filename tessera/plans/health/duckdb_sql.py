@@ -418,3 +418,18 @@ WHERE encounter_class = 'inpatient' AND start_time >= TIMESTAMP '2024-01-01 00:0
 )
 
 TYPED_ORGANIZATIONS_SQL = _with(ALL_BRONZE, "SELECT * FROM bronze_organizations")
+
+ENCOUNTERS_BY_HOSPITAL_SQL = _with(
+    GOLD_CTES,
+    """, per_org AS (SELECT organization_id, count(*) AS encounters, sum(total_claim_cost) AS total_claim_cost,
+                       avg(CAST(duration_minutes AS DOUBLE)) AS avg_duration_minutes FROM fact GROUP BY organization_id)
+SELECT p.organization_id, o.hospital_name, p.encounters, p.total_claim_cost, p.avg_duration_minutes
+FROM per_org p LEFT JOIN dim_organizations o ON p.organization_id = o.organization_id""",
+)
+
+OUTSTANDING_CLAIMS_BY_STATUS_SQL = _with(
+    SILVER_CTES,
+    """SELECT claim_status, count(*) AS claims, count(*) FILTER (WHERE is_outstanding) AS outstanding,
+       CAST(count(*) FILTER (WHERE is_outstanding) AS DOUBLE) / count(*) AS outstanding_share
+FROM silver_claims GROUP BY claim_status""",
+)

@@ -455,3 +455,14 @@ def patients_snapshot_replay(spark: SparkSession, raw_dir: str) -> DataFrame:
         PATIENT_HISTORY_COLUMNS,
         F.col("updated_at").cast("date"),
     )
+
+
+def encounters_by_hospital(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Encounters, claim cost and average duration per hospital."""
+    m = _models(spark, raw_dir)
+    return measures.encounters_by_hospital(m.fact, m.dim_organizations)
+
+
+def outstanding_claims_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Outstanding claims per claim status."""
+    return measures.outstanding_claims_by_status(_models(spark, raw_dir).silver_claims)

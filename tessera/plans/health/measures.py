@@ -157,3 +157,29 @@ def approx_patients_by_month(encounters: DataFrame, relative_error: float = 0.01
         .groupBy(F.year("start_time").alias("year"), F.month("start_time").alias("month"))
         .agg(F.approx_count_distinct("patient_id", relative_error).cast("double").alias("distinct_patients"))
     )
+
+
+def encounters_by_hospital(fact: DataFrame, organizations: DataFrame) -> DataFrame:
+    """Encounters, claim cost and average duration per hospital.
+
+    The fact is aggregated per organization_id first (map-side combine, so a
+    hospital with a large share of encounters is reduced before the shuffle);
+    only then are the small per-organization rows joined to the dimension.
+    """
+    per_org = fact.groupBy("organization_id").agg(
+        F.count(F.lit(1)).alias("encounters"),
+        F.sum("total_claim_cost").alias("total_claim_cost"),
+        F.avg(F.col("duration_minutes").cast("double")).alias("avg_duration_minutes"),
+    )
+    names = organizations.select("organization_id", "hospital_name")
+    return per_org.join(names, "organization_id", "left").select(
+        "organization_id", "hospital_name", "encounters", "total_claim_cost", "avg_duration_minutes"
+    )
+
+
+def outstanding_claims_by_status(claims: DataFrame) -> DataFrame:
+    """Claims, outstanding claims and the outstanding share per claim status (as stored)."""
+    return claims.groupBy("claim_status").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count_if("is_outstanding").cast("bigint").alias("outstanding"),
+    ).withColumn("outstanding_share", _ratio(F.col("outstanding"), F.col("claims")))

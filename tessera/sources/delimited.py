@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.joins import broadcast_if_small
 from tessera.session import shared_dir
 from tessera.storage import AppendTable, TableStore
 
@@ -107,7 +108,8 @@ def with_file_record_numbers(df: DataFrame, file_col: str = "file_name", number_
     splits = tagged.groupBy("_file", "_block").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    numbered = tagged.join(offsets, ["_file", "_block"])
+    # One row per file split: broadcast when the split count is modest, else a shuffle join.
+    numbered = tagged.join(broadcast_if_small(offsets, max_rows=200_000), ["_file", "_block"])
     return numbered.withColumn(number_col, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("bigint")).withColumn(
         file_col, F.col("_file")
     ).drop("_file", "_block", "_mono", "_first", "_offset")

@@ -45,6 +45,15 @@ CASES = [
     (jobs.revenue_by_hospital, q.REVENUE_BY_HOSPITAL_SQL),
     (jobs.sliced_measures, q.SLICED_MEASURES_SQL),
     (jobs.health_check_suite, q.DATA_TEST_RESULTS_SQL),
+    (jobs.check_unique_keys, q.CHECK_UNIQUE_KEYS_SQL),
+    (jobs.check_not_null_keys, q.CHECK_NOT_NULL_KEYS_SQL),
+    (jobs.check_fact_relationships, q.CHECK_FACT_RELATIONSHIPS_SQL),
+    (jobs.check_expected_counts, q.CHECK_EXPECTED_COUNTS_SQL),
+    (jobs.check_row_counts, q.CHECK_ROW_COUNTS_SQL),
+    (jobs.check_residue, q.CHECK_RESIDUE_SQL),
+    (jobs.check_fingerprint, q.CHECK_FINGERPRINT_SQL),
+    (jobs.encounters_by_hospital, q.ENCOUNTERS_BY_HOSPITAL_SQL),
+    (jobs.outstanding_claims_by_status, q.OUTSTANDING_CLAIMS_BY_STATUS_SQL),
 ]
 
 
