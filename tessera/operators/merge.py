@@ -114,7 +114,12 @@ class BucketedTable:
     def _bucket(self) -> Column:
         from pyspark.sql import functions as F
 
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        any_null = F.lit(False)
+        for k in self.keys:
+            any_null = any_null | F.col(k).isNull()
+        hashed = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+        # Rows with a NULL key never match; they live in their own bucket.
+        return F.when(any_null, F.lit(-1)).otherwise(hashed).cast("int")
 
     def exists(self) -> bool:
         from tessera.storage import path_exists
@@ -124,28 +129,35 @@ class BucketedTable:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop("_bucket")
 
-    def merge(self, source: DataFrame, order_by: Sequence[Column | str] | None = None) -> DataFrame:
-        """Merge ``source`` (rules of :func:`merge_frames`; NULL keys are not stored)."""
+    def merge(
+        self,
+        source: DataFrame,
+        order_by: Sequence[Column | str] | None = None,
+        keep_null_keys: bool = False,
+    ) -> DataFrame:
+        """Merge ``source`` with the rules of :func:`merge_frames`; returns the table."""
         from pyspark.sql import functions as F
 
         from tessera.session import shared_dir
 
         shared_dir(self.spark)
         columns = source.columns
-        keyed = source
+        null_key = None
         for k in self.keys:
-            keyed = keyed.filter(F.col(k).isNotNull())
+            null_key = F.col(k).isNull() if null_key is None else (null_key | F.col(k).isNull())
+        keyed = source.filter(~null_key)
         if order_by is None:
             keyed = latest_by_key(keyed, self.keys, [F.lit(0)])
+        prepared = keyed.unionByName(source.filter(null_key)) if keep_null_keys else keyed
         if not self.exists():
-            first = merge_frames(None, keyed, self.keys, order_by).withColumn("_bucket", self._bucket())
-            first.write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
+            first = merge_frames(None, prepared, self.keys, order_by, keep_null_keys)
+            first.withColumn("_bucket", self._bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
             return self.read()
-        touched = [r[0] for r in keyed.select(self._bucket().alias("b")).distinct().collect()]
+        touched = [r[0] for r in prepared.select(self._bucket().alias("b")).distinct().collect()]
         if not touched:
             return self.read()
         current = self.spark.read.parquet(self.path).filter(F.col("_bucket").isin(touched)).select(*columns)
-        merged = merge_frames(current, keyed, self.keys, order_by).withColumn("_bucket", self._bucket())
+        merged = merge_frames(current, prepared, self.keys, order_by, keep_null_keys).withColumn("_bucket", self._bucket())
         merged = merged.checkpoint(eager=True)
         (
             merged.write.mode("overwrite")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.checks import Test, run_tests
 from tessera.operators.history import snapshot
-from tessera.operators.merge import upsert
+from tessera.operators.merge import BucketedTable
 from tessera.plans.health import gold, silver
 from tessera.plans.health.bronze import BRONZE_SPECS, RAW_OF, bronze_view
 from tessera.storage import TableStore
@@ -198,8 +198,8 @@ class HealthBuild:
     """Build raw → bronze → silver → gold into versioned tables under ``warehouse``.
 
     Layers are folders (``bronze``, ``silver``, ``gold``, ``snapshots``).
-    Encounters and medications are upserted by key; the other silver tables
-    and the gold tables are replaced. Each write is a new table version, so
+    Encounters and medications are upserted by key into bucketed tables; the
+    other silver tables and the gold tables are replaced. Each write is a new table version, so
     an interrupted build leaves the previous tables current, and running the
     build again over the same input gives the same tables.
     """
@@ -216,15 +216,12 @@ class HealthBuild:
         s = self.layers["silver"]
         stored: dict[str, DataFrame] = {}
         stored["silver_patients"] = s.replace("silver_patients", silver.silver_patients(bronze["bronze_patients"], m.as_of))
-        stored["silver_encounters"] = upsert(
-            s, "silver_encounters", silver.latest_encounters(bronze["bronze_encounters"]), "encounter_id"
+        # Keyed tables live in hash buckets, so a later incremental run rewrites only touched buckets.
+        stored["silver_encounters"] = BucketedTable(self.spark, s.path("silver_encounters"), "encounter_id").merge(
+            silver.latest_encounters(bronze["bronze_encounters"])
         )
-        stored["silver_medications"] = upsert(
-            s,
-            "silver_medications",
-            silver.latest_medications(bronze["bronze_medications"]),
-            "medication_id",
-            keep_null_keys=True,
+        stored["silver_medications"] = BucketedTable(self.spark, s.path("silver_medications"), "medication_id").merge(
+            silver.latest_medications(bronze["bronze_medications"]), keep_null_keys=True
         )
         for name, fn in [
             ("silver_conditions", silver.silver_conditions),

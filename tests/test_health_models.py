@@ -88,3 +88,17 @@ def test_patient_history(spark, data_root, table_dir_name):
     expected = normalized([tuple(r[i] for i in idx) for r in rows])
     actual = normalized([tuple(r) for r in got.select(*keep).collect()])
     assert actual == expected
+
+
+def test_build_twice_gives_same_results(spark, data_root):
+    import tempfile
+
+    from tessera.plans.health.models import HealthBuild
+
+    table_dir = f"{data_root}/odd"
+    warehouse = tempfile.mkdtemp(prefix="warehouse-")
+    first = normalized([tuple(r) for r in HealthBuild(spark, table_dir, warehouse).run().collect()])
+    second = normalized([tuple(r) for r in HealthBuild(spark, table_dir, warehouse).run().collect()])
+    assert first == second
+    cols, expected = duckdb_rows(table_dir, q.DATA_TEST_RESULTS_SQL)
+    assert first == normalized(expected)

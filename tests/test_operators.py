@@ -182,3 +182,16 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark):
     before = rows(got, "id", "v")
     again = table.merge(change, order_by=["v"])
     assert rows(again, "id", "v") == before
+
+
+def test_bucketed_merge_keeps_null_keys_once(spark):
+    from tessera.operators.merge import BucketedTable
+
+    table = BucketedTable(spark, scratch_dir(spark, "bucketed"), "id", buckets=4)
+    src = spark.createDataFrame([(None, "x"), (None, "x"), ("1", "a"), ("2", "b")], "id string, v string")
+    table.merge(src, keep_null_keys=True)
+    out = table.merge(src, keep_null_keys=True)
+    assert out.count() == 4
+    newer = spark.createDataFrame([("2", "B"), (None, "y")], "id string, v string")
+    got = table.merge(newer, keep_null_keys=True)
+    assert rows(got, "id", "v") == rows(spark.createDataFrame([(None, "x"), (None, "x"), (None, "y"), ("1", "a"), ("2", "B")], "id string, v string"), "id", "v")
