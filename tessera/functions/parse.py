@@ -56,13 +56,13 @@ def parse_iso_timestamp(c: Column | str, trim: bool = True) -> Column:
     fraction, then an optional 'Z' or +hh:mm offset, which is dropped so the
     wall clock is kept. A bare date is midnight. Anything else is NULL.
     Surrounding spaces are ignored unless ``trim`` is false.
+
+    Once the shape is checked, Spark's cast to TIMESTAMP_NTZ does the rest:
+    it accepts either separator and ignores a zone suffix, keeping the wall
+    clock; impossible values (day 40, hour 25) give NULL.
     """
     text = F.trim(_col(c)) if trim else _col(c)
-    wall_clock = F.regexp_replace(text, ISO_ZONE + "$", "")
-    return F.when(
-        text.rlike(ISO_TIMESTAMP),
-        F.regexp_replace(wall_clock, "T", " ").try_cast("timestamp_ntz"),
-    )
+    return F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
 def parse_iso_date(c: Column | str) -> Column:
