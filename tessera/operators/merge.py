@@ -151,14 +151,16 @@ class BucketedTable:
         prepared = keyed.unionByName(source.filter(null_key)) if keep_null_keys else keyed
         if not self.exists():
             first = merge_frames(None, prepared, self.keys, order_by, keep_null_keys)
-            first.withColumn("_bucket", self._bucket()).write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
+            # Rows of one bucket go to one writer task: one file per bucket, not one per task and bucket.
+            first = first.withColumn("_bucket", self._bucket()).repartition("_bucket")
+            first.write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
             return self.read()
         touched = [r[0] for r in prepared.select(self._bucket().alias("b")).distinct().collect()]
         if not touched:
             return self.read()
         current = self.spark.read.parquet(self.path).filter(F.col("_bucket").isin(touched)).select(*columns)
         merged = merge_frames(current, prepared, self.keys, order_by, keep_null_keys).withColumn("_bucket", self._bucket())
-        merged = merged.checkpoint(eager=True)
+        merged = merged.repartition("_bucket").checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
