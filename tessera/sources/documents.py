@@ -81,3 +81,15 @@ def read_json_documents(spark, paths, strip_outer_array: bool = False) -> DataFr
 def is_timestamp_without_zone(value: Column | str) -> Column:
     """True when a value, wrapped as a variant, is a zone-less timestamp."""
     return F.schema_of_variant(_col(value).cast("variant")) == "TIMESTAMP_NTZ"
+
+
+def load_json(spark, paths, table, strip_outer_array: bool = False) -> DataFrame:
+    """Append JSON documents from files to a one-column variant table (``doc``).
+
+    ``table`` is an :class:`tessera.storage.AppendTable`; each call writes one
+    batch, so a retried call with the same batch replaces its own attempt.
+    Variants keep their structure through the Parquet round trip.
+    """
+    docs = read_json_documents(spark, paths, strip_outer_array)
+    table.write_batch(table.next_batch_id(), docs)
+    return table.read()

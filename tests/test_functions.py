@@ -112,6 +112,10 @@ def test_json_documents_and_folder_load(spark, tmp_path):
     (folder / "a.json").write_text(json.dumps([{"e": "login"}, None, {"e": "logout"}]))
     docs = read_json_documents(spark, str(folder), strip_outer_array=True)
     assert docs.count() == 3
+    from tessera.sources.documents import load_json, text_at
+
+    stored = load_json(spark, str(folder), AppendTable(spark, str(tmp_path / "docs")), strip_outer_array=True)
+    assert sorted((r[0] or "") for r in stored.select(text_at("doc", "$.e")).collect()) == ["", "login", "logout"]
     flag = spark.sql("SELECT TIMESTAMP_NTZ'2020-01-01 00:00:00' AS t, TIMESTAMP'2020-01-01 00:00:00' AS z")
     assert tuple(flag.select(is_timestamp_without_zone("t"), is_timestamp_without_zone("z")).first()) == (True, False)
 
