@@ -135,3 +135,14 @@ def product_web_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
     headbands = codes.select("upsell_product_code", F.concat(F.col("r_name"), F.lit(" headband")).alias("headband_description"))
     wristbands = codes.select("upsell_product_code", F.concat(F.col("r_name"), F.lit(" wristband")).alias("wristband_description"))
     return web_catalog(products.drop("n_nationkey", "n_regionkey"), sizes, upsell, headbands, wristbands, "https://assets.example/catalog")
+
+
+# Order rows without the sequence key (any unique numbering is valid), stated in DuckDB SQL.
+ORDERS_WITHOUT_KEY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM fruit_picks),
+k AS (SELECT *, fruit_name IS NOT NULL AND trim(fruit_name, ' ') <> '' AS kept FROM p)
+SELECT form_id, false AS order_filled,
+       arg_min_null(name_on_order, {'n': pick_no, 'i': pick_id}) AS name_on_order,
+       string_agg(fruit_name || ' ', '' ORDER BY pick_no, pick_id) FILTER (WHERE kept) AS ingredients,
+       max(picked_at) AS order_ts
+FROM k GROUP BY form_id HAVING count(*) FILTER (WHERE kept) > 0"""

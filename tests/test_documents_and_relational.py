@@ -69,3 +69,34 @@ def test_game_log_load_is_incremental(spark, data_root):
     # Object elements are a subset of all elements, and a rerun added nothing.
     assert loaded.count() >= view.count()
     assert loaded.groupBy("file_name", "element_index").count().filter("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("table_dir_name", DIRS)
+def test_order_intake(spark, data_root, table_dir_name):
+    from tessera.plans import retail
+
+    table_dir = f"{data_root}/{table_dir_name}"
+    orders = retail.order_intake(spark, table_dir)
+    assert orders.columns == retail.ORDER_COLUMNS
+    keys = [r[0] for r in orders.select("order_uid").collect()]
+    assert len(keys) == len(set(keys)) and min(keys) >= 1
+    assert_same_rows(
+        orders.select("form_id", "order_filled", "name_on_order", "ingredients", "order_ts"),
+        table_dir,
+        retail.ORDERS_WITHOUT_KEY_SQL,
+    )
+    assert all(r[0].endswith(" ") for r in orders.select("ingredients").collect())
+
+
+def test_product_web_catalog(spark, data_root):
+    from tessera.plans import retail
+
+    table_dir = f"{data_root}/sf0.01"
+    got = retail.product_web_catalog(spark, table_dir).collect()
+    nations = spark.read.parquet(f"{table_dir}/nation.parquet").count()
+    assert len(got) == nations
+    sizes = sorted({str(r[0]) for r in spark.read.parquet(f"{table_dir}/part.parquet").select("p_size").collect() if r[0] is not None})
+    for row in got:
+        assert row["sizes_available"] == ", ".join(sizes)
+        assert row["file_url"].endswith(".png")
+        assert row["upsell_product_desc"].startswith("Consider: ")
