@@ -69,9 +69,13 @@ def catalog(listing: DataFrame, products: DataFrame, sizes: DataFrame, max_sizes
     and file_name; ``sizes`` has size. Every product row meets every size:
     the size list is checked to hold at most ``max_sizes`` rows and then
     broadcast, so each task pairs its products with the whole list locally.
+    A longer list is refused rather than paired through one shuffle partition.
     """
     matched = products.join(listing.select(F.col("relative_path").alias("file_name")), "file_name")
-    size_list = broadcast_if_small(sizes.select("size").distinct(), max_sizes)
+    distinct_sizes = sizes.select("size").distinct()
+    size_list = broadcast_if_small(distinct_sizes, max_sizes)
+    if size_list is distinct_sizes:
+        raise ValueError(f"more than {max_sizes} sizes: not a catalog size list")
     return (
         matched.withColumn("_all", F.lit(1))
         .join(size_list.withColumn("_all", F.lit(1)), "_all")
