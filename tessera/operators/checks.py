@@ -99,14 +99,9 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[Test]) -> DataFra
                 ).select("r.*")
             )
         for t in model_tests:
-            if t.test == "unique":
-                failures = repeated_values(df, t.column_name).agg(F.count(F.lit(1)).alias("failures"))
-            elif t.test == "relationships":
-                failures = orphans(df, t.column_name, tables[t.parent_model], t.parent_field).agg(
-                    F.count(F.lit(1)).alias("failures")
-                )
-            else:
+            if t.test != "unique":
                 continue
+            failures = repeated_values(df, t.column_name).agg(F.count(F.lit(1)).alias("failures"))
             parts.append(
                 failures.select(
                     F.lit(t.layer).alias("layer"),
@@ -116,12 +111,56 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[Test]) -> DataFra
                     F.col("failures").cast("bigint").alias("failures"),
                 )
             )
+        rel_tests = [t for t in model_tests if t.test == "relationships"]
+        if rel_tests:
+            parts.append(_relationship_failures(df, rel_tests, tables))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
     return result.withColumn("passed", F.col("failures") == 0)
 
 
+def _relationship_failures(child: DataFrame, tests: Sequence[Test], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All reference tests of one child model answered by one pass over the child.
+
+    The child's key columns are left-joined to each parent's distinct keys
+    (marked as found); one aggregate then counts, per test, the non-null
+    child keys that found no parent.
+    """
+    probe = child.select(*dict.fromkeys(t.column_name for t in tests))
+    for i, t in enumerate(tests):
+        keys = (
+            tables[t.parent_model]
+            .select(F.col(t.parent_field).alias(f"_k{i}"))
+            .filter(F.col(f"_k{i}").isNotNull())
+            .distinct()
+            .withColumn(f"_found{i}", F.lit(True))
+        )
+        probe = probe.join(keys, F.col(t.column_name) == F.col(f"_k{i}"), "left").drop(f"_k{i}")
+    counts = probe.agg(
+        *[
+            F.count_if(F.col(t.column_name).isNotNull() & F.col(f"_found{i}").isNull()).alias(f"_f{i}")
+            for i, t in enumerate(tests)
+        ]
+    )
+    return counts.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(t.layer).alias("layer"),
+                        F.lit(t.model).alias("model"),
+                        F.lit(t.column_name).alias("column_name"),
+                        F.lit("relationships").alias("test"),
+                        F.col(f"_f{i}").cast("bigint").alias("failures"),
+                    )
+                    for i, t in enumerate(tests)
+                ]
+            )
+        ).alias("r")
+    ).select("r.*")
+
+
 def expect(step: str, actual: DataFrame, expected: Column | int | None, description: str) -> DataFrame:
     """One check row: ``actual`` is a one-row, one-column DataFrame (an aggregate).
 
