@@ -116,6 +116,16 @@ def snapshot(
     return store.replace(name, snapshot_frames(history, source, key, updated_at, columns))
 
 
+def history_view(versions: DataFrame, key: str, updated_at: str, columns: Sequence[str]) -> DataFrame:
+    """Type-2 history from a table of opened versions: chain them per key by change time."""
+    chained = next_within_key(versions.select(*columns), key, updated_at, "valid_to")
+    return (
+        chained.withColumn("valid_from", F.col(updated_at))
+        .withColumn("is_current", F.col("valid_to").isNull())
+        .select(*columns, *HISTORY_COLUMNS)
+    )
+
+
 def replay_snapshots(
     store: TableStore,
     name: str,
@@ -128,13 +138,42 @@ def replay_snapshots(
     """Replay ``source`` as a series of batches, one snapshot run per batch, in batch order.
 
     ``batch_of`` assigns each row its batch (for example the calendar date of
-    its change time). Only the list of distinct batch values reaches the
-    driver; each run reads the history left by the previous run and writes the
-    next version, so an interrupted replay resumes from the last written run.
+    its change time). Each run compares its rows with the open version of
+    their keys, appends the versions it opens to the persisted version log
+    (an append-only table, one batch per run) and replaces the persisted
+    table of open versions. Closing a version needs no rewrite of the log:
+    ``valid_to`` is the next opened version's change time, derived when the
+    history is read. Only the list of batch values reaches the driver.
     """
-    tagged = source.withColumn("_batch", batch_of).filter(F.col("_batch").isNotNull())
+    from tessera.storage import AppendTable
+
+    cols = list(columns)
+    spark = source.sparkSession
+    tagged = (
+        source.select(*cols, batch_of.alias("_batch"))
+        .filter(F.col(key).isNotNull() & F.col(updated_at).isNotNull() & F.col("_batch").isNotNull())
+        .checkpoint(eager=True)
+    )
     batches = [r[0] for r in tagged.select("_batch").distinct().orderBy("_batch").collect()]
-    tagged = tagged.checkpoint(eager=True)
-    for value in batches:
-        snapshot(store, name, tagged.filter(F.col("_batch") == F.lit(value)), key, updated_at, columns)
-    return store.read(name)
+    log = AppendTable(spark, store.path(name) + "_versions")
+    open_name = name + "_open"
+    for run, value in enumerate(batches):
+        rows = latest_by_key(tagged.filter(F.col("_batch") == F.lit(value)).drop("_batch"), [key, updated_at], [F.lit(0)])
+        if store.exists(open_name):
+            open_at = store.read(open_name)
+            rows = (
+                rows.join(open_at, key, "left")
+                .filter(F.col("_open_at").isNull() | (F.col(updated_at) > F.col("_open_at")))
+                .drop("_open_at")
+            )
+        opened = rows.checkpoint(eager=True)
+        log.write_batch(run, opened)
+        newest = opened.groupBy(key).agg(F.max(updated_at).alias("_open_at"))
+        if store.exists(open_name):
+            kept = store.read(open_name).join(newest.select(key), key, "left_anti")
+            newest = kept.unionByName(newest)
+        store.replace(open_name, newest)
+    versions = log.read()
+    if versions is None:
+        return history_view(tagged.drop("_batch").limit(0), key, updated_at, cols)
+    return store.replace(name, history_view(versions, key, updated_at, cols))

@@ -64,17 +64,16 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _committed_versions(self, name: str) -> list[int]:
-        versions = []
-        for child in list_children(self.spark, self.path(name)):
-            match = _VERSION.match(child)
-            if match and path_exists(self.spark, f"{self.path(name)}/{child}/_SUCCESS"):
-                versions.append(int(match.group(1)))
-        return sorted(versions)
-
     def current_version(self, name: str) -> int | None:
-        versions = self._committed_versions(name)
-        return versions[-1] if versions else None
+        """The newest version whose write committed (newest first, so usually one check)."""
+        candidates = sorted(
+            (int(m.group(1)) for m in (_VERSION.match(c) for c in list_children(self.spark, self.path(name))) if m),
+            reverse=True,
+        )
+        for version in candidates:
+            if path_exists(self.spark, f"{self.version_path(name, version)}/_SUCCESS"):
+                return version
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
