@@ -9,6 +9,7 @@ from tessera.functions.numeric import sum_of_three
 from tessera.functions.text import split_terms, title_case
 from tessera.operators.dedup import latest_by_key
 from tessera.plans.health.duckdb_sql import ALL_BRONZE, SILVER_CTES
+from tessera.plans.health.bronze import bronze_view
 from tessera.plans.health.models import HealthModels
 
 
@@ -87,8 +88,10 @@ def three_value_sum(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def description_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Terms of encounter descriptions with their number of occurrences."""
-    enc = HealthModels(spark, raw_dir).bronze("bronze_encounters")
-    terms = enc.filter(F.col("encounter_description").isNotNull()).select(
+    m = HealthModels(spark, raw_dir)
+    # Filter on the landed column so the scan skips NULL descriptions (trimming keeps NULLs NULL).
+    enc = bronze_view(m.raw("raw_encounters").filter(F.col("description").isNotNull()), "bronze_encounters")
+    terms = enc.select(
         F.explode(split_terms("encounter_description", " ")).alias("term")
     )
     return terms.groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))

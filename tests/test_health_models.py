@@ -102,3 +102,14 @@ def test_build_twice_gives_same_results(spark, data_root):
     assert first == second
     cols, expected = duckdb_rows(table_dir, q.DATA_TEST_RESULTS_SQL)
     assert first == normalized(expected)
+
+
+def test_claim_numbers_cover_one_to_n(spark, data_root):
+    from tessera.plans.health import maintenance
+
+    table_dir = f"{data_root}/odd"
+    got = maintenance.claims_add_columns(spark, table_dir)
+    numbers = sorted(r[0] for r in got.select("claim_no").collect())
+    assert numbers == list(range(1, len(numbers) + 1))
+    assert got.filter("reviewed").count() == 0
+    assert got.columns[-2:] == ["reviewed", "claim_no"]

@@ -195,3 +195,19 @@ def test_bucketed_merge_keeps_null_keys_once(spark):
     newer = spark.createDataFrame([("2", "B"), (None, "y")], "id string, v string")
     got = table.merge(newer, keep_null_keys=True)
     assert rows(got, "id", "v") == rows(spark.createDataFrame([(None, "x"), (None, "x"), (None, "y"), ("1", "a"), ("2", "B")], "id string, v string"), "id", "v")
+
+
+def test_declared_write_keeps_old_table_on_violation(spark):
+    from pyspark.sql import types as T
+
+    from tessera.operators.mutate import write_declared
+
+    store = TableStore(spark, scratch_dir(spark, "typed"))
+    schema = T.StructType([T.StructField("state", T.StringType()), T.StructField("n", T.IntegerType())])
+    write_declared(store, "t", spark.createDataFrame([("MA", 1)], "state string, n int"), schema, {"state": 2}, "first")
+    try:
+        write_declared(store, "t", spark.createDataFrame([("MAS", 2)], "state string, n int"), schema, {"state": 2}, "second")
+        raise AssertionError("expected a violation")
+    except LengthViolation:
+        pass
+    assert rows(store.read("t"), "state", "n") == [("MA", 1)]
