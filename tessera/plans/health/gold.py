@@ -22,6 +22,11 @@ from tessera.plans.health.silver import AS_OF, age_at, age_band
 DATE_DIMENSION_MAX_DAYS = 3660
 
 
+def month_key(date_key):
+    """yyyymm of a yyyymmdd date key (NULL stays NULL)."""
+    return (date_key / 100).cast("int")
+
+
 def dim_patients(silver_patients: DataFrame) -> DataFrame:
     """All patients, active or not, without names, dates or personal identifiers."""
     return silver_patients.select("patient_id", "gender", "race", "ethnicity", "age", "age_band", "city", "state")

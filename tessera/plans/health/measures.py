@@ -141,6 +141,9 @@ def sliced_measures(
     """
     days = dim_date.filter((F.col("year") == year) & (F.col("month_number") == month_number)).select("date_key")
     chosen = payors.filter(F.col("payor_name").isin(list(payor_names))).select("payor_id")
+    if "month_key" in fact.columns:
+        # A fact stored by month: the month slicer reads only that month's folder.
+        fact = fact.filter(F.col("month_key") == year * 100 + month_number)
     sliced = fact.join(days, "date_key", "left_semi").join(chosen, "payor_id", "left_semi")
     return sliced.agg(
         F.count(F.lit(1)).alias("encounters"),

@@ -14,6 +14,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.checks import Test, run_tests
 from tessera.operators.history import snapshot
@@ -250,15 +251,18 @@ class HealthBuild:
             "dim_payors": g.replace("dim_payors", gold.dim_payors(stored["silver_payors"])),
             "dim_date": g.replace("dim_date", gold.date_dimension(stored["silver_encounters"], "start_time")),
         }
+        fact_rows = gold.fact_encounters(
+            stored["silver_encounters"],
+            dims["dim_patients"],
+            dims["dim_providers"],
+            dims["dim_organizations"],
+            dims["dim_payors"],
+        )
+        # The stored fact is partitioned by month, so month slicers prune whole folders.
         fact = g.replace(
             "fact",
-            gold.fact_encounters(
-                stored["silver_encounters"],
-                dims["dim_patients"],
-                dims["dim_providers"],
-                dims["dim_organizations"],
-                dims["dim_payors"],
-            ),
+            fact_rows.withColumn("month_key", gold.month_key(F.col("date_key"))).repartition("month_key"),
+            partition_by=["month_key"],
         )
         obt = g.replace(
             "obt",
@@ -273,3 +277,20 @@ class HealthBuild:
         )
         tables = {**stored, **dims, "fact": fact, "obt": obt}
         return run_tests(tables, declared_tests())
+
+
+class StoredHealthModels:
+    """The gold tables written by :class:`HealthBuild`, read back for measures.
+
+    Exposes the same names as :class:`HealthModels` (``fact``, ``dim_date``,
+    ``dim_payors``, ...), so every measure runs unchanged over the stored star
+    schema. The stored fact carries its partition column ``month_key``.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        self.gold = TableStore(spark, f"{warehouse.rstrip('/')}/gold")
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in ("fact", "obt", "dim_patients", "dim_providers", "dim_organizations", "dim_payors", "dim_date"):
+            return self.gold.read(name)
+        raise AttributeError(name)

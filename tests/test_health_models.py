@@ -113,3 +113,26 @@ def test_claim_numbers_cover_one_to_n(spark, data_root):
     assert numbers == list(range(1, len(numbers) + 1))
     assert got.filter("reviewed").count() == 0
     assert got.columns[-2:] == ["reviewed", "claim_no"]
+
+
+def test_measures_over_the_stored_star_prune_months(spark, data_root):
+    import contextlib
+    import io
+    import tempfile
+
+    from tessera.plans.health import measures
+    from tessera.plans.health.models import HealthBuild, HealthModels, StoredHealthModels
+
+    table_dir = f"{data_root}/sf0.01"
+    warehouse = tempfile.mkdtemp(prefix="warehouse-")
+    HealthBuild(spark, table_dir, warehouse).run().collect()
+    stored, lazy = StoredHealthModels(spark, warehouse), HealthModels(spark, table_dir)
+    args = (2022, 6, ["NO_INSURANCE", "Harbor Mutual Health"])
+    got = measures.sliced_measures(stored.fact, stored.dim_date, stored.dim_payors, *args)
+    expected = measures.sliced_measures(lazy.fact, lazy.dim_date, lazy.dim_payors, *args)
+    assert tuple(got.first()) == tuple(expected.first())
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(month_key" in buf.getvalue() and "(month_key#" in buf.getvalue()
+    assert measures.kpi_overview(stored.fact.drop("month_key")).first() == measures.kpi_overview(lazy.fact).first()
