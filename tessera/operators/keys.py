@@ -69,7 +69,7 @@ def dense_keys(df: DataFrame, key_col: str, value_col: str, start: int = 1) -> D
     return with_row_numbers(values, key_col, order_by=[value_col], start=start).select(key_col, value_col)
 
 
-class Sequence:
+class StoredSequence:
     """A number sequence whose high-water mark is stored with the data.
 
     Each call to :meth:`assign` numbers a batch with ``start + step * k``,

@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_by_key
-from tessera.storage import TableStore
+from tessera.session import shared_dir
+from tessera.storage import TableStore, path_exists
 
 
 def _as_list(cols: str | Sequence[str]) -> list[str]:
@@ -112,8 +114,6 @@ class BucketedTable:
         self.buckets = buckets
 
     def _bucket(self) -> Column:
-        from pyspark.sql import functions as F
-
         any_null = F.lit(False)
         for k in self.keys:
             any_null = any_null | F.col(k).isNull()
@@ -122,8 +122,6 @@ class BucketedTable:
         return F.when(any_null, F.lit(-1)).otherwise(hashed).cast("int")
 
     def exists(self) -> bool:
-        from tessera.storage import path_exists
-
         return path_exists(self.spark, f"{self.path}/_SUCCESS")
 
     def read(self) -> DataFrame:
@@ -136,10 +134,6 @@ class BucketedTable:
         keep_null_keys: bool = False,
     ) -> DataFrame:
         """Merge ``source`` with the rules of :func:`merge_frames`; returns the table."""
-        from pyspark.sql import functions as F
-
-        from tessera.session import shared_dir
-
         shared_dir(self.spark)
         columns = source.columns
         null_key = None

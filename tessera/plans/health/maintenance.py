@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.checks import repeated_values
-from tessera.operators.keys import Sequence, dense_keys, with_row_numbers
+from tessera.operators.keys import StoredSequence, dense_keys, with_row_numbers
 from tessera.operators.mutate import append_query_results, delete_where, insert_rows, write_declared
 from tessera.plans.health.models import HealthModels
 from tessera.session import scratch_dir
@@ -31,7 +31,7 @@ def claims_sequence_batches(spark: SparkSession, raw_dir: str) -> DataFrame:
     claims = HealthModels(spark, raw_dir).silver_claims.distinct()
     first = F.col("service_date").isNull() | (F.col("service_date") < F.lit(CLAIM_BATCH_CUTOFF))
     order = [F.col("claim_id").asc(), F.col("service_date").asc_nulls_first()]
-    seq = Sequence(TableStore(spark, scratch_dir(spark, "sequences")), "claim_seq", start=1, step=2)
+    seq = StoredSequence(TableStore(spark, scratch_dir(spark, "sequences")), "claim_seq", start=1, step=2)
     out = []
     for batch_no, cond in [(1, first), (2, ~first)]:
         numbered = seq.assign(claims.filter(cond), "claim_seq", order_by=order)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import title_case
 from tessera.operators.joins import broadcast_if_small
-from tessera.operators.keys import Sequence
+from tessera.operators.keys import StoredSequence
 from tessera.operators.mutate import with_defaults
 from tessera.session import scratch_dir
 from tessera.storage import AppendTable, TableStore
@@ -49,7 +49,7 @@ def order_intake(spark: SparkSession, table_dir: str) -> DataFrame:
     """Turn order-form picks into order rows and append them to a new orders table."""
     picks = spark.read.parquet(f"{table_dir.rstrip('/')}/fruit_picks.parquet")
     orders = with_defaults(build_orders(picks), {"order_filled": F.lit(False), "order_ts": F.localtimestamp()})
-    seq = Sequence(TableStore(spark, scratch_dir(spark, "sequences")), "order_uid", start=1, step=1)
+    seq = StoredSequence(TableStore(spark, scratch_dir(spark, "sequences")), "order_uid", start=1, step=1)
     numbered = seq.assign(orders, "order_uid")
     table = AppendTable(spark, scratch_dir(spark, "orders"))
     table.write_batch(table.next_batch_id(), numbered.select(*ORDER_COLUMNS))

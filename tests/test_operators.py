@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tessera.operators.checks import fingerprint, orphans, repeated_values
 from tessera.operators.dedup import latest_by_key
 from tessera.operators.history import snapshot
-from tessera.operators.keys import Sequence, dense_keys, with_row_numbers
+from tessera.operators.keys import StoredSequence, dense_keys, with_row_numbers
 from tessera.operators.merge import merge_frames, upsert
 from tessera.operators.mutate import LengthViolation, check_lengths, delete_where, insert_rows
 from tessera.session import scratch_dir
@@ -77,7 +77,7 @@ def test_row_numbers_do_not_depend_on_partitioning(spark):
 
 
 def test_sequence_continues_across_batches(spark):
-    seq = Sequence(TableStore(spark, scratch_dir(spark, "s")), "s", start=1, step=2)
+    seq = StoredSequence(TableStore(spark, scratch_dir(spark, "s")), "s", start=1, step=2)
     a = seq.assign(spark.createDataFrame([("a",), ("b",), ("c",)], "k string"), "n", order_by=["k"])
     b = seq.assign(spark.createDataFrame([("d",), ("e",)], "k string"), "n", order_by=["k"])
     assert rows(a, "n", "k") == [(1, "a"), (3, "b"), (5, "c")]
