@@ -171,7 +171,7 @@ def _duck_decimal(c: str, precision: int, scale: int) -> str:
     return f"CASE WHEN regexp_matches({t}, '{DECIMAL_TEXT}') THEN TRY_CAST({t} AS DECIMAL({precision},{scale})) END"
 
 
-_DUCK = {
+DUCKDB_PARSERS = {
     TEXT: lambda c: _DUCK_TRIM.format(c=c),
     DATE: _duck_date,
     TIMESTAMP: _duck_timestamp,
@@ -182,7 +182,7 @@ _DUCK = {
 
 def bronze_select_sql(name: str) -> str:
     """DuckDB SELECT list of bronze view ``name``."""
-    return ", ".join(f"{_DUCK[kind](src)} AS {out}" for out, src, kind in BRONZE_SPECS[name])
+    return ", ".join(f"{DUCKDB_PARSERS[kind](src)} AS {out}" for out, src, kind in BRONZE_SPECS[name])
 
 
 def bronze_sql(name: str) -> str:

@@ -7,7 +7,17 @@ results with the Spark jobs. Each constant is named for what it computes.
 
 from __future__ import annotations
 
-from tessera.plans.health.bronze import BRONZE_SPECS, RAW_OF, bronze_select_sql
+from tessera.plans.health.bronze import (
+    BRONZE_SPECS,
+    DATE,
+    DUCKDB_PARSERS,
+    MONEY,
+    RAW_OF,
+    TEXT,
+    TIMESTAMP,
+    WHOLE,
+    bronze_select_sql,
+)
 
 
 def _bronze_cte(name: str) -> str:
@@ -358,8 +368,6 @@ FROM {raw}"""
 
 
 def _residue_sql() -> str:
-    from tessera.plans.health.bronze import DATE, MONEY, TEXT, TIMESTAMP, WHOLE, _DUCK
-
     parts = []
     for name, spec in BRONZE_SPECS.items():
         raw = RAW_OF[name]
@@ -371,7 +379,7 @@ def _residue_sql() -> str:
             if rule == "padded":
                 conds = [f"regexp_matches({c}, '^[ \\t\\r\\n]|[ \\t\\r\\n]$')" for c, _ in cols]
             else:
-                conds = [f"(trim({c}, ' ') <> '' AND ({_DUCK[k](c)}) IS NULL)" for c, k in cols]
+                conds = [f"(trim({c}, ' ') <> '' AND ({DUCKDB_PARSERS[k](c)}) IS NULL)" for c, k in cols]
             cond = " OR ".join(f"coalesce({x}, false)" for x in conds)
             parts.append(f"SELECT '{raw}' AS table_name, '{rule}' AS rule, count(*) FILTER (WHERE {cond}) AS rows FROM {raw}")
     body = "\nUNION ALL\n".join(parts)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.checks import expect, fingerprint, one_row_join, repeated_values, run_tests, union_all
 from tessera.operators.dedup import latest_by_key
-from tessera.operators.history import snapshot
+from tessera.operators.history import replay_snapshots, snapshot
 from tessera.operators.merge import BucketedTable
 from tessera.plans.health import gold, measures, silver
 from tessera.plans.health.bronze import BRONZE_SPECS, DATE, MONEY, PARSERS, TEXT, TIMESTAMP, WHOLE
@@ -444,8 +444,6 @@ def patients_snapshot_replay(spark: SparkSession, raw_dir: str) -> DataFrame:
     Each run is a few Spark jobs, so the replay costs one short pipeline per
     distinct day; the result equals :func:`patients_snapshot` over all rows.
     """
-    from tessera.operators.history import replay_snapshots
-
     bronze = _models(spark, raw_dir).bronze("bronze_patients")
     store = _store(spark, "snapshots")
     return replay_snapshots(
