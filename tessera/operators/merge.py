@@ -113,13 +113,16 @@ class BucketedTable:
         self.keys = _as_list(key)
         self.buckets = buckets
 
-    def _bucket(self) -> Column:
+    def _bucket(self, columns: Sequence[str]) -> Column:
         any_null = F.lit(False)
         for k in self.keys:
             any_null = any_null | F.col(k).isNull()
         hashed = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
-        # Rows with a NULL key never match; they live in their own bucket.
-        return F.when(any_null, F.lit(-1)).otherwise(hashed).cast("int")
+        # Rows with a NULL key never match, so they get buckets of their own
+        # (-1 .. -buckets), spread by a hash of the whole row: identical rows
+        # meet in one bucket, and many NULL-key rows do not pile into one task.
+        spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(self.buckets))
+        return F.when(any_null, spread).otherwise(hashed).cast("int")
 
     def exists(self) -> bool:
         return path_exists(self.spark, f"{self.path}/_SUCCESS")
@@ -146,14 +149,16 @@ class BucketedTable:
         if not self.exists():
             first = merge_frames(None, prepared, self.keys, order_by, keep_null_keys)
             # Rows of one bucket go to one writer task: one file per bucket, not one per task and bucket.
-            first = first.withColumn("_bucket", self._bucket()).repartition("_bucket")
+            first = first.withColumn("_bucket", self._bucket(columns)).repartition("_bucket")
             first.write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
             return self.read()
-        touched = [r[0] for r in prepared.select(self._bucket().alias("b")).distinct().collect()]
+        touched = [r[0] for r in prepared.select(self._bucket(columns).alias("b")).distinct().collect()]
         if not touched:
             return self.read()
         current = self.spark.read.parquet(self.path).filter(F.col("_bucket").isin(touched)).select(*columns)
-        merged = merge_frames(current, prepared, self.keys, order_by, keep_null_keys).withColumn("_bucket", self._bucket())
+        merged = merge_frames(current, prepared, self.keys, order_by, keep_null_keys).withColumn(
+            "_bucket", self._bucket(columns)
+        )
         merged = merged.repartition("_bucket").checkpoint(eager=True)
         (
             merged.write.mode("overwrite")

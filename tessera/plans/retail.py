@@ -27,22 +27,36 @@ def build_orders(picks: DataFrame) -> DataFrame:
     not NULL and not empty after trimming spaces. Ingredients are the kept
     names as stored, in ascending pick order, each followed by one space.
     The name is the one on the form's first pick; the order time is the
-    form's latest pick. Each form's picks are aggregated in one group, and
-    nothing limits the number of picks.
+    form's latest pick. Nothing limits the number of picks.
     """
     unique = picks.dropDuplicates(["pick_id"])
     kept = F.col("fruit_name").isNotNull() & (F.trim("fruit_name") != "")
+    # Ingredient text is built in two levels: first per (form, block of pick
+    # numbers), then per form from the ordered blocks, so a form with a huge
+    # number of picks is split over many groups before its text is joined.
+    block = F.floor(F.col("pick_no") / F.lit(PICKS_PER_BLOCK)).alias("_block")
+    pieces = (
+        unique.filter(kept)
+        .groupBy("form_id", block)
+        .agg(F.sort_array(F.collect_list(F.struct("pick_no", "pick_id", "fruit_name"))).alias("_picks"))
+        .select(
+            "form_id",
+            "_block",
+            F.array_join(F.transform("_picks", lambda p: F.concat(p["fruit_name"], F.lit(" "))), "").alias("_text"),
+        )
+    )
+    texts = pieces.groupBy("form_id").agg(F.sort_array(F.collect_list(F.struct("_block", "_text"))).alias("_parts")).select(
+        "form_id", F.array_join(F.transform("_parts", lambda p: p["_text"]), "").alias("ingredients")
+    )
     per_form = unique.groupBy("form_id").agg(
-        F.sort_array(F.collect_list(F.when(kept, F.struct("pick_no", "pick_id", "fruit_name")))).alias("_picks"),
         F.min_by("name_on_order", F.struct("pick_no", "pick_id")).alias("name_on_order"),
         F.max("picked_at").alias("order_ts"),
     )
-    return per_form.filter(F.size("_picks") > 0).select(
-        "form_id",
-        "name_on_order",
-        F.array_join(F.transform("_picks", lambda p: F.concat(p["fruit_name"], F.lit(" "))), "").alias("ingredients"),
-        "order_ts",
-    )
+    return per_form.join(texts, "form_id").select("form_id", "name_on_order", "ingredients", "order_ts")
+
+
+#: Picks per block when building an order's ingredient text.
+PICKS_PER_BLOCK = 1024
 
 
 def order_intake(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -100,3 +100,18 @@ def test_product_web_catalog(spark, data_root):
         assert row["sizes_available"] == ", ".join(sizes)
         assert row["file_url"].endswith(".png")
         assert row["upsell_product_desc"].startswith("Consider: ")
+
+
+def test_orders_with_many_picks_keep_pick_order(spark):
+    import datetime as dt
+
+    from tessera.plans.retail import build_orders
+
+    t = dt.datetime(2024, 1, 1)
+    # Made-up order-form picks: one form with 3,000 picks, one with an empty and a NULL name.
+    rows = [(i, 1, "Big", 3001 - i, f"f{3001 - i}", t) for i in range(1, 3001)]
+    rows += [(5001, 2, None, 1, " ", t), (5002, 2, "x", 2, None, t), (5003, 2, "x", 3, "Kiwi", t)]
+    picks = spark.createDataFrame(rows, "pick_id long, form_id long, name_on_order string, pick_no int, fruit_name string, picked_at timestamp_ntz")
+    got = {r["form_id"]: r for r in build_orders(picks).collect()}
+    assert got[1]["ingredients"] == "".join(f"f{n} " for n in range(1, 3001))
+    assert got[2]["ingredients"] == "Kiwi " and got[2]["name_on_order"] is None
