@@ -259,9 +259,13 @@ class HealthBuild:
             dims["dim_payors"],
         )
         # The stored fact is partitioned by month, so month slicers prune whole folders.
+        # Range-partitioning on (month, encounter) before the write keeps each task's
+        # files within few months, while a very busy month is still spread over many tasks.
         fact = g.replace(
             "fact",
-            fact_rows.withColumn("month_key", gold.month_key(F.col("date_key"))).repartition("month_key"),
+            fact_rows.withColumn("month_key", gold.month_key(F.col("date_key"))).repartitionByRange(
+                "month_key", "encounter_id"
+            ),
             partition_by=["month_key"],
         )
         obt = g.replace(
