@@ -34,9 +34,8 @@ def next_within_key(df: DataFrame, key: str, order_col: str, out_col: str) -> Da
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = (
-        df.repartitionByRange(n, F.col(key), F.col(order_col))
+        df.repartitionByRange(F.col(key), F.col(order_col))
         .withColumn("_piece", F.spark_partition_id())
         .checkpoint(eager=True)
     )

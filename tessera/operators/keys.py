@@ -37,8 +37,9 @@ def with_row_numbers(
     shared_dir(spark)  # makes sure a reliable checkpoint folder is set
     if order_by:
         order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-        n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        staged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+        # Without an explicit count, adaptive execution sizes the range partitions.
+        ranged = df.repartitionByRange(num_partitions, *order_cols) if num_partitions else df.repartitionByRange(*order_cols)
+        staged = ranged.sortWithinPartitions(*order_cols)
     else:
         staged = df
     staged = staged.withColumn("_part", F.spark_partition_id()).withColumn(
