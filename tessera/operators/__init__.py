@@ -1,0 +1 @@
+"""Table operators: deduplication, merges, history, keys, mutations, declared joins and data checks."""
