@@ -136,3 +136,20 @@ def test_measures_over_the_stored_star_prune_months(spark, data_root):
         got.explain(mode="formatted")
     assert "PartitionFilters: [isnotnull(month_key" in buf.getvalue() and "(month_key#" in buf.getvalue()
     assert measures.kpi_overview(stored.fact.drop("month_key")).first() == measures.kpi_overview(lazy.fact).first()
+
+
+def test_approximate_patients_per_month_within_tolerance(spark, data_root):
+    table_dir = f"{data_root}/sf0.01"
+    approx = {(r["year"], r["month"]): r["distinct_patients"] for r in jobs.approx_patients_by_month(spark, table_dir).collect()}
+    cols, rows = duckdb_rows(
+        table_dir,
+        q.SILVER_ENCOUNTERS_SQL.replace(
+            "SELECT * FROM silver_encounters",
+            "SELECT year(start_time), month(start_time), count(DISTINCT patient_id) FROM silver_encounters "
+            "WHERE start_time IS NOT NULL GROUP BY 1, 2",
+        ),
+    )
+    exact = {(y, m): n for y, m, n in rows}
+    assert set(approx) == set(exact)
+    for k, n in exact.items():
+        assert abs(approx[k] - n) <= max(0.05 * n, 5 if n < 100 else 0)
