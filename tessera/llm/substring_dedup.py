@@ -48,7 +48,7 @@ def drop_repeated_passages(
     rows without an id count as later than all others.
     """
     spark = docs.sparkSession
-    n_groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_groups = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     kept = docs.drop(words_col, removed_col)
     group, key = unused_name(kept, "group"), unused_name(kept, "key")
     with_key = kept.withColumn(key, F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID)))
