@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from struct import pack as pack_integers
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ REMEMBERED = 1_000_000
 
 _SPREAD = np.random.default_rng(7).standard_normal((_BUCKETS, DIMENSIONS))
 _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
+# Byte-level vocabularies write a printable byte as its Latin-1 character and the others as characters from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 class WordTokenizer(dict):
@@ -47,16 +51,23 @@ class WordTokenizer(dict):
         probe = ["Ab", "cd'", "é,", "1.5", "x"]
         self.by_word = self._encode("\n Ab\tcd' é,\r\n1.5  x ") == b"".join(map(self._encode, probe))
         self.by_part = self.by_word and all(
-            self._encode(w + p) == self._encode(w.lower()) + self._encode(p) for w in ("Abé", "THE", "ÜberßÐ") for p in ("%%%", ",***", ".", "!")
+            self._encode(w + p) == self._letters(w.lower()) + self._encode(p) for w in ("Abé", "THE", "ÜberßÐ", "àíÿ") for p in ("%%%", ",***", ".", "!")
         )
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _letters(self, word: str) -> bytes:
+        """Ids of a word of lower-case letters, straight from the merges: what text goes through before leaves it as it is."""
+        pieces = self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(_BYTE_CHARACTERS))
+        return pack_integers(f"<{len(pieces)}I", *[p.id for p in pieces])
+
     def __missing__(self, word: str) -> bytes:
         found = _WORD(word) if self.by_part and "'" not in word else None
         if found and (found[2] or word != word.lower()):
             ids = self[found[1].lower()] + self[found[2]]
+        elif found:
+            ids = self._letters(word)
         else:
             ids = self._encode(word)
         if len(self) >= REMEMBERED:
