@@ -26,7 +26,7 @@ TITLE_CASE_SQL = (
     "CREATE OR REPLACE TEMPORARY FUNCTION title_case(s STRING) RETURNS STRING RETURN "
     "array_join(transform(split(s, ' ', -1), w -> concat("
     "CASE WHEN length(upper(substring(w, 1, 1))) = 1 THEN upper(substring(w, 1, 1)) ELSE substring(w, 1, 1) END, "
-    "lower(replace(substring(w, 2), 'İ', 'i')))), ' ')"
+    "lower(translate(substring(w, 2), 'İΣ', 'iσ')))), ' ')"
 )
 
 

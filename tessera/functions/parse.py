@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 ISO_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 ISO_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})"
-ISO_TIMESTAMP = rf"^{ISO_DATE}([T ]{ISO_TIME}{ISO_ZONE}?)?$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+ISO_TIMESTAMP = rf"^{ISO_DATE}([T ]{ISO_TIME}{ISO_ZONE}?)?\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -57,26 +57,25 @@ def parse_iso_timestamp(c: Column | str, trim: bool = True) -> Column:
     wall clock is kept. A bare date is midnight. Anything else is NULL.
     Surrounding spaces are ignored unless ``trim`` is false.
 
-    Once the shape is checked, Spark's cast to TIMESTAMP_NTZ does the rest:
-    it accepts either separator and ignores a zone suffix, keeping the wall
-    clock; impossible values (day 40, hour 25) give NULL.
+    Once the shape is checked, Spark's cast to TIMESTAMP_NTZ does the rest: it
+    accepts either separator and a 'Z'; impossible values (day 40, hour 25)
+    give NULL. An offset is cut off first, as the cast refuses those above 18
+    hours.
     """
     text = F.trim(_col(c)) if trim else _col(c)
-    return F.when(text.rlike(ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
+    has_offset = (F.length(text) > 10) & F.substring(text, -6, 1).isin("+", "-")
+    wall_clock = F.when(has_offset, F.substr(text, F.lit(1), F.length(text) - 6)).otherwise(text)
+    return F.when(text.rlike(ISO_TIMESTAMP), wall_clock.try_cast("timestamp_ntz"))
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """Date from ISO text, optionally followed by an ISO time part (cut off)."""
-    text = F.trim(_col(c))
-    return F.when(
-        text.rlike(ISO_TIMESTAMP),
-        F.when(parse_iso_timestamp(text).isNotNull(), F.substring(text, 1, 10).try_cast("date")),
-    )
+    return parse_iso_timestamp(c).cast("date")
 
 
 _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 # Posting time as 'Www Mmm dd hh:mm:ss +hhmm yyyy'.
-POST_TIME = rf"^[A-Z][a-z]{{2}} ({_MONTHS}) [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}} [0-9]{{4}}$"
+POST_TIME = rf"^[A-Z][a-z]{{2}} ({_MONTHS}) [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}} [0-9]{{4}}\z"
 
 
 def parse_post_date(c: Column | str) -> Column:

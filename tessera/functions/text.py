@@ -15,7 +15,8 @@ def title_case(c: Column | str) -> Column:
 
     Words are split on spaces only, and spaces are kept exactly. Case mapping
     is one character to one character: a character whose upper-case form is
-    longer (such as 'ß') stays as it is, and 'İ' lower-cases to 'i'.
+    longer (such as 'ß') stays as it is, 'İ' lower-cases to 'i' and 'Σ' to 'σ',
+    also at the end of a word.
     Hyphens and apostrophes do not start a word ("O'NEIL" gives "O'neil").
     Idempotent, and independent of the input's case. NULL gives NULL.
     """
@@ -23,7 +24,7 @@ def title_case(c: Column | str) -> Column:
     def word(w: Column) -> Column:
         first = F.substring(w, 1, 1)
         upper_first = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
-        rest = F.lower(F.replace(F.substring(w, 2, 1 << 30), F.lit("İ"), F.lit("i")))
+        rest = F.lower(F.translate(F.substring(w, 2, 1 << 30), "İΣ", "iσ"))
         return F.concat(upper_first, rest)
 
     return F.array_join(F.transform(F.split(_col(c), " ", -1), word), " ")

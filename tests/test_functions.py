@@ -129,3 +129,14 @@ def test_json_documents_and_folder_load(spark, tmp_path):
     (landing / "2.csv").write_text("c,3\n")
     again = load_folder(spark, str(landing), "csv", schema, table, str(tmp_path / "ckpt"))
     assert sorted(r["k"] for r in again.collect()) == ["a", "b", "c"]
+
+
+def test_line_breaks_and_far_offsets(spark):
+    assert one_col(spark, ["12.5\n", "12.5"], parse_money) == [None, decimal.Decimal("12.50")]
+    assert one_col(spark, ["2020-01-02\n", "2020-01-02T10:00:00+19:00", "2020-01-02T25:00:00"], parse_iso_date) == [None, dt.date(2020, 1, 2), None]
+    assert one_col(spark, ["2020-01-02T10:00:00-19:30", "2020-01-02T10:00:00.25\n"], parse_iso_timestamp) == [dt.datetime(2020, 1, 2, 10), None]
+
+
+def test_title_case_does_not_depend_on_case(spark):
+    upper, lower = one_col(spark, ["ΟΔΟΣ ΣΑΣ", "οδοσ σασ"], title_case)
+    assert upper == lower == "Οδοσ Σασ"
