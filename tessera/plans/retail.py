@@ -1,8 +1,7 @@
 """Retail worked examples: an order form's picks to orders, and a product catalog.
 
 Orders are built per form with an ordered aggregate. The catalog joins a
-file listing to products and offers every size; the size list is a small
-dimension whose size is checked before it is broadcast.
+file listing to products and offers every size.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import title_case
-from tessera.operators.joins import broadcast_if_small
 from tessera.operators.keys import StoredSequence
 from tessera.operators.mutate import with_defaults
 from tessera.session import scratch_dir
@@ -76,47 +74,39 @@ def display_name(file_name) -> "F.Column":
     return title_case(F.replace(base, F.lit("_"), F.lit(" ")))
 
 
-def catalog(listing: DataFrame, products: DataFrame, sizes: DataFrame, max_sizes: int = 10_000) -> DataFrame:
+def catalog(listing: DataFrame, products: DataFrame, sizes: DataFrame) -> DataFrame:
     """Product image files joined to products, offered in every size.
 
     ``listing`` has relative_path; ``products`` has color_or_style, price
-    and file_name; ``sizes`` has size. Every product row meets every size:
-    the size list is checked to hold at most ``max_sizes`` rows and then
-    broadcast, so each task pairs its products with the whole list locally.
-    A longer list is refused rather than paired through one shuffle partition.
+    and file_name; ``sizes`` has size. Every product row meets every distinct
+    size, however many there are; that product is what the catalog is for.
     """
     matched = products.join(listing.select(F.col("relative_path").alias("file_name")), "file_name")
-    distinct_sizes = sizes.select("size").distinct()
-    size_list = broadcast_if_small(distinct_sizes, max_sizes)
-    if size_list is distinct_sizes:
-        raise ValueError(f"more than {max_sizes} sizes: not a catalog size list")
-    return (
-        matched.withColumn("_all", F.lit(1))
-        .join(size_list.withColumn("_all", F.lit(1)), "_all")
-        .select("color_or_style", "price", "file_name", display_name(F.col("file_name")).alias("display_name"), "size")
+    return matched.crossJoin(sizes.select("size").distinct()).select(
+        "color_or_style", "price", "file_name", display_name(F.col("file_name")).alias("display_name"), "size"
     )
 
 
-def web_catalog(products: DataFrame, sizes: DataFrame, upsell: DataFrame, headbands: DataFrame, wristbands: DataFrame, asset_root: str) -> DataFrame:
-    """Per product: price, asset URL, ordered size list and an upsell line.
+def web_catalog(products: DataFrame, sizes: DataFrame, matches: DataFrame, accessories: DataFrame, asset_root: str) -> DataFrame:
+    """Per product: price, picture address, all sizes in order, and what goes well with it.
 
-    The upsell line comes from three lookups (product → upsell code → headband
-    and wristband descriptions); a miss anywhere gives the fallback text.
+    ``matches`` names an accessory set per product (color_or_style, set_code)
+    and ``accessories`` the items of each set (set_code, item). A product with
+    no match, or whose set has no items, gets a general line.
     """
-    size_list = sizes.agg(F.expr("listagg(size, ', ') WITHIN GROUP (ORDER BY size)").alias("sizes_available"))
-    line = F.concat(F.lit("Consider: "), F.col("headband_description"), F.lit(" & "), F.col("wristband_description"))
+    offered = sizes.agg(F.array_join(F.array_sort(F.collect_set("size")), ", ").alias("sizes"))
+    sets = accessories.groupBy("set_code").agg(F.array_join(F.array_sort(F.collect_set("item")), ", ").alias("items"))
+    suggested = F.when(F.col("items") != "", F.concat(F.lit("Goes well with: "), F.col("items")))
     return (
-        products.join(upsell, "color_or_style", "left")
-        .join(headbands, "upsell_product_code", "left")
-        .join(wristbands, "upsell_product_code", "left")
-        .withColumn("_all", F.lit(1))
-        .join(F.broadcast(size_list.withColumn("_all", F.lit(1))), "_all")
+        products.join(matches, "color_or_style", "left")
+        .join(sets, "set_code", "left")
+        .crossJoin(offered)  # one row
         .select(
             "color_or_style",
             "price",
-            F.concat(F.lit(asset_root.rstrip("/") + "/"), F.col("file_name")).alias("file_url"),
-            "sizes_available",
-            F.coalesce(line, F.lit("Consider: Headbands and Wristbands")).alias("upsell_product_desc"),
+            F.concat_ws("/", F.lit(asset_root.rstrip("/")), "file_name").alias("picture"),
+            "sizes",
+            F.coalesce(suggested, F.lit("See our accessories")).alias("suggestion"),
         )
     )
 
@@ -133,26 +123,19 @@ def nation_products(nation: DataFrame) -> DataFrame:
 
 
 def product_web_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Web catalog over nation-named products, part sizes and region-based upsells.
+    """Web catalog over nation-named products, part sizes and region-based accessories.
 
-    Products are nations; sizes are the distinct part sizes; a product's
-    upsell code is its region key, and the headband and wristband
-    descriptions are looked up by that code from the region names (a nation
-    whose region is missing gets the fallback text).
+    Products are nations, sizes are those of the parts, and the accessory set
+    of a product is that of its region: a headband and a wristband each.
     """
     base = table_dir.rstrip("/")
-    nation = spark.read.parquet(f"{base}/nation.parquet")
+    products = nation_products(spark.read.parquet(f"{base}/nation.parquet"))
     region = spark.read.parquet(f"{base}/region.parquet")
-    part = spark.read.parquet(f"{base}/part.parquet")
-    products = nation_products(nation)
-    sizes = part.select(F.col("p_size").cast("string").alias("size")).filter(F.col("size").isNotNull()).distinct()
-    upsell = products.select(
-        "color_or_style", F.col("n_regionkey").cast("string").alias("upsell_product_code")
-    )
-    codes = region.select(F.col("r_regionkey").cast("string").alias("upsell_product_code"), "r_name")
-    headbands = codes.select("upsell_product_code", F.concat(F.col("r_name"), F.lit(" headband")).alias("headband_description"))
-    wristbands = codes.select("upsell_product_code", F.concat(F.col("r_name"), F.lit(" wristband")).alias("wristband_description"))
-    return web_catalog(products.drop("n_nationkey", "n_regionkey"), sizes, upsell, headbands, wristbands, "https://assets.example/catalog")
+    sizes = spark.read.parquet(f"{base}/part.parquet").select(F.col("p_size").cast("string").alias("size"))
+    items = F.array(F.concat("r_name", F.lit(" headband")), F.concat("r_name", F.lit(" wristband")))
+    accessories = region.select(F.col("r_regionkey").alias("set_code"), F.explode(items).alias("item"))
+    matches = products.select("color_or_style", F.col("n_regionkey").alias("set_code"))
+    return web_catalog(products.drop("n_nationkey", "n_regionkey"), sizes, matches, accessories, "https://assets.example/catalog")
 
 
 # Order rows without the sequence key (any unique numbering is valid), stated in DuckDB SQL.

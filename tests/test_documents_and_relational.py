@@ -97,9 +97,9 @@ def test_product_web_catalog(spark, data_root):
     assert len(got) == nations
     sizes = sorted({str(r[0]) for r in spark.read.parquet(f"{table_dir}/part.parquet").select("p_size").collect() if r[0] is not None})
     for row in got:
-        assert row["sizes_available"] == ", ".join(sizes)
-        assert row["file_url"].endswith(".png")
-        assert row["upsell_product_desc"].startswith("Consider: ")
+        assert row["sizes"] == ", ".join(sizes)
+        assert row["picture"].endswith(".png")
+        assert row["suggestion"].startswith("Goes well with: ") and row["suggestion"].count("band") == 2
 
 
 def test_orders_with_many_picks_keep_pick_order(spark):
