@@ -232,3 +232,14 @@ def land_text_files(
     return landed.agg(
         F.count(F.lit(1)).alias("rows_loaded"), F.count_if("_malformed").cast("bigint").alias("rows_rejected")
     )
+
+
+def read_value_list(spark: SparkSession, path: str, name: str, record_sep: str = ";") -> DataFrame:
+    """Text files that list values, one record up to each ``record_sep``.
+
+    Line breaks (CR LF) are removed from a record and spaces trimmed from its
+    ends; records that are then empty are dropped. A CR or LF alone stays.
+    """
+    records = spark.read.text(path, lineSep=record_sep)
+    value = F.trim(F.replace("value", F.lit("\r\n"), F.lit("")))
+    return records.select(value.alias(name)).filter(F.col(name) != "")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.sources.json_arrays import array_elements
+
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -64,6 +66,12 @@ def flatten(df: DataFrame, doc: Column | str, json_path: str, element: str = "el
     return df.select("*", F.posexplode(arr).alias(index, element))
 
 
+def read_array_texts(spark, paths) -> DataFrame:
+    """JSON files that hold one array each: one row per element, as :func:`array_elements` gives them."""
+    whole = spark.read.text(paths, wholetext=True)
+    return array_elements(whole.select(F.col("_metadata.file_path").alias("file_name"), "value"), "file_name", "value")
+
+
 def read_json_documents(spark, paths, strip_outer_array: bool = False) -> DataFrame:
     """JSON files as one variant column ``doc``: one row per document, or per
     element of each file's outer array when ``strip_outer_array`` is set.
@@ -72,9 +80,7 @@ def read_json_documents(spark, paths, strip_outer_array: bool = False) -> DataFr
     the number of files; JSON Lines files split freely.
     """
     if strip_outer_array:
-        whole = spark.read.option("wholetext", "true").text(paths)
-        arrays = whole.select(F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>").alias("arr"))
-        return arrays.select(F.explode("arr").alias("doc"))
+        return read_array_texts(spark, paths).select(F.parse_json("raw_log").alias("doc"))
     return spark.read.option("singleVariantColumn", "doc").json(paths)
 
 
@@ -93,3 +99,9 @@ def load_json(spark, paths, table, strip_outer_array: bool = False) -> DataFrame
     docs = read_json_documents(spark, paths, strip_outer_array)
     table.write_batch(table.next_batch_id(), docs)
     return table.read()
+
+
+def load_array_texts(spark, paths, table, name: str = "document") -> DataFrame:
+    """Append the elements of JSON array files to a one-column table, each as its JSON text."""
+    table.write_batch(table.next_batch_id(), read_array_texts(spark, paths).select(F.col("raw_log").alias(name)))
+    return table.read()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tessera.storage import AppendTable
+from tessera.streaming import ANY_AGE
 
 
 def load_folder(
@@ -24,7 +25,7 @@ def load_folder(
     options: dict[str, str] | None = None,
 ) -> DataFrame | None:
     """Append the rows of files not loaded before; returns the whole table."""
-    reader = spark.readStream.format(file_format).schema(schema).options(**(options or {}))
+    reader = spark.readStream.option("maxFileAge", ANY_AGE).format(file_format).schema(schema).options(**(options or {}))
     stream = reader.load(folder)
     query = (
         stream.writeStream.foreachBatch(lambda batch, batch_id: table.write_batch(batch_id, batch))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.game_logs import log_elements, shape_events
 from tessera.storage import TableStore
+from tessera.streaming import ANY_AGE
 
 
 def event_counts(elements_source: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def run_event_count_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consume every landed log file available now and return the current counts."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("maxFileAge", ANY_AGE).format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
