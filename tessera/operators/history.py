@@ -142,7 +142,7 @@ def replay_snapshots(
     (an append-only table, one batch per run) and replaces the persisted
     table of open versions. Closing a version needs no rewrite of the log:
     ``valid_to`` is the next opened version's change time, derived when the
-    history is read. Only the list of batch values reaches the driver.
+    history is read. Replaying the same rows again opens nothing. Only the list of batch values reaches the driver.
     """
     cols = list(columns)
     spark = source.sparkSession
@@ -154,7 +154,7 @@ def replay_snapshots(
     batches = [r[0] for r in tagged.select("_batch").distinct().orderBy("_batch").collect()]
     log = AppendTable(spark, store.path(name) + "_versions")
     open_name = name + "_open"
-    for run, value in enumerate(batches):
+    for run, value in enumerate(batches, log.next_batch_id()):
         rows = latest_by_key(tagged.filter(F.col("_batch") == F.lit(value)).drop("_batch"), [key, updated_at], [F.lit(0)])
         if store.exists(open_name):
             open_at = store.read(open_name)
@@ -173,4 +173,6 @@ def replay_snapshots(
     versions = log.read()
     if versions is None:
         return history_view(tagged.drop("_batch").limit(0), key, updated_at, cols)
+    # A run that stopped between its two writes opens the same versions again.
+    versions = latest_by_key(versions, [key, updated_at], [F.lit(0)])
     return store.replace(name, history_view(versions, key, updated_at, cols))

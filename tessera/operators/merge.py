@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_by_key
-from tessera.session import shared_dir
-from tessera.storage import TableStore, path_exists
+from tessera.storage import AppendTable, TableStore
 
 
 def _as_list(cols: str | Sequence[str]) -> list[str]:
@@ -94,76 +93,66 @@ def upsert(
     return store.replace(name, merged)
 
 
-class BucketedTable:
-    """A keyed table stored in hash buckets, so a merge rewrites only the buckets it touches.
+class KeyedTable:
+    """A keyed table kept as a series of merged batches; the winner of each key is picked when it is read.
 
-    Rows are placed in bucket ``pmod(xxhash64(key), buckets)``, one Parquet
-    partition folder per bucket. A merge reads only the buckets that occur in
-    the source (partition pruning), merges them with the source, cuts the
-    lineage with a reliable checkpoint, and replaces just those partitions
-    (dynamic partition overwrite). The cost of a small incremental batch is
-    therefore proportional to the touched buckets, not to the whole table.
-    The merge is idempotent, so a rerun after a failure converges to the same
-    table.
+    A merge writes its own rows and nothing else, with as many tasks as they
+    need. Each batch has an id and is written whole or not at all, so a merge
+    that stopped midway is invisible, and repeating it under its id replaces
+    it. :meth:`compact` stores the current winners, from which later reads
+    start; it changes no result and may stop at any point.
+
+    With ``order_by`` each key keeps its greatest row, whatever the order of
+    the batches. Without it the newest batch wins, and a batch must have unique
+    keys. Rows with a NULL key never match. If they are kept, a merge adds only
+    those that earlier batches lack (counting repeats), so merging the same
+    source again adds nothing.
     """
 
-    def __init__(self, spark, path: str, key: str | Sequence[str], buckets: int = 64):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark, path: str, key: str | Sequence[str], order_by: Sequence[Column | str] | None = None):
         self.keys = _as_list(key)
-        self.buckets = buckets
-
-    def _bucket(self, columns: Sequence[str]) -> Column:
-        any_null = F.lit(False)
-        for k in self.keys:
-            any_null = any_null | F.col(k).isNull()
-        hashed = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
-        # Rows with a NULL key never match, so they get buckets of their own
-        # (-1 .. -buckets), spread by a hash of the whole row: identical rows
-        # meet in one bucket, and many NULL-key rows do not pile into one task.
-        spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(self.buckets))
-        return F.when(any_null, spread).otherwise(hashed).cast("int")
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/_SUCCESS")
+        self.order_by = order_by
+        self.batches = AppendTable(spark, f"{path.rstrip('/')}/merged")
+        self.compacted = AppendTable(spark, f"{path.rstrip('/')}/compacted")
+
+    def _rows(self, before: int | None = None) -> tuple[DataFrame | None, bool]:
+        """All rows that can still win, from batches below ``before``, and whether they are one batch."""
+        inside = [i for i in self.batches.batch_ids() if before is None or i < before]
+        bases = [i for i in self.compacted.batch_ids() if before is None or i < before]
+        frames = [self.compacted.read(only=bases[-1:])] if bases else []
+        later = [i for i in inside if not bases or i > bases[-1]]
+        if later:
+            frames.append(self.batches.read(only=later))
+        if not frames:
+            return None, True
+        return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1]), len(frames) == 1 and len(later) < 2
+
+    def _winners(self) -> DataFrame:
+        rows, one_batch = self._rows()
+        if rows is None:
+            raise FileNotFoundError(f"no merged batch under {self.batches.path}")
+        if one_batch and self.order_by is None:
+            return rows
+        return latest_by_key(rows, self.keys, self.order_by or ["_merge"], keep_null_keys=True)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("_bucket")
-
-    def merge(
-        self,
-        source: DataFrame,
-        order_by: Sequence[Column | str] | None = None,
-        keep_null_keys: bool = False,
-    ) -> DataFrame:
-        """Merge ``source`` with the rules of :func:`merge_frames`; returns the table."""
-        shared_dir(self.spark)
-        columns = source.columns
-        null_key = None
-        for k in self.keys:
-            null_key = F.col(k).isNull() if null_key is None else (null_key | F.col(k).isNull())
-        keyed = source.filter(~null_key)
-        if order_by is None:
-            keyed = latest_by_key(keyed, self.keys, [F.lit(0)])
-        prepared = keyed.unionByName(source.filter(null_key)) if keep_null_keys else keyed
-        if not self.exists():
-            first = merge_frames(None, prepared, self.keys, order_by, keep_null_keys)
-            # Rows of one bucket go to one writer task: one file per bucket, not one per task and bucket.
-            first = first.withColumn("_bucket", self._bucket(columns)).repartition("_bucket")
-            first.write.mode("overwrite").partitionBy("_bucket").parquet(self.path)
-            return self.read()
-        touched = [r[0] for r in prepared.select(self._bucket(columns).alias("b")).distinct().collect()]
-        if not touched:
-            return self.read()
-        current = self.spark.read.parquet(self.path).filter(F.col("_bucket").isin(touched)).select(*columns)
-        merged = merge_frames(current, prepared, self.keys, order_by, keep_null_keys).withColumn(
-            "_bucket", self._bucket(columns)
-        )
-        merged = merged.repartition("_bucket").checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(self.path)
-        )
+        return self._winners().drop("_merge")
+
+    def merge(self, source: DataFrame, keep_null_keys: bool = False, batch_id: int | None = None) -> DataFrame:
+        """Merge ``source`` as batch ``batch_id`` (by default a new one); returns the table."""
+        batch_id = self.batches.next_batch_id() if batch_id is None else batch_id
+        null_key = null_key_of(source, self.keys)
+        added = source.filter(~null_key)
+        if keep_null_keys:
+            unmatched, (stored, _) = source.filter(null_key), self._rows(before=batch_id)
+            if stored is not None:
+                stored = stored.select(*source.columns)
+                unmatched = unmatched.exceptAll(stored.filter(null_key_of(stored, self.keys)))
+            added = added.unionByName(unmatched)
+        self.batches.write_batch(batch_id, added.withColumn("_merge", F.lit(batch_id).cast("bigint")))
         return self.read()
+
+    def compact(self) -> None:
+        """Store the winners so far; later reads take them in place of all batches up to now."""
+        if ids := self.batches.batch_ids():
+            self.compacted.write_batch(ids[-1], self._winners())

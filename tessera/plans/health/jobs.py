@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators.checks import expect, fingerprint, one_row_join, repeated_values, run_tests, union_all
 from tessera.operators.dedup import latest_by_key
 from tessera.operators.history import replay_snapshots, snapshot
-from tessera.operators.merge import BucketedTable
+from tessera.operators.merge import KeyedTable
 from tessera.plans.health import gold, measures, silver
 from tessera.plans.health.bronze import BRONZE_SPECS, DATE, MONEY, PARSERS, TEXT, TIMESTAMP, WHOLE
 from tessera.plans.health.models import (
@@ -98,16 +98,16 @@ def silver_patients_table(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def silver_encounters_table(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Upsert the deduplicated encounters into a new bucketed silver table by encounter_id."""
+    """Upsert the deduplicated encounters into a new silver table by encounter_id."""
     m = _models(spark, raw_dir)
-    table = BucketedTable(spark, scratch_dir(spark, "silver_encounters"), "encounter_id")
+    table = KeyedTable(spark, scratch_dir(spark, "silver_encounters"), "encounter_id")
     return table.merge(m.silver_encounters)
 
 
 def silver_medications_table(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Upsert the deduplicated medications into a new bucketed silver table by medication_id."""
+    """Upsert the deduplicated medications into a new silver table by medication_id."""
     m = _models(spark, raw_dir)
-    table = BucketedTable(spark, scratch_dir(spark, "silver_medications"), "medication_id")
+    table = KeyedTable(spark, scratch_dir(spark, "silver_medications"), "medication_id")
     return table.merge(m.silver_medications, keep_null_keys=True)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.checks import Test, run_tests
 from tessera.operators.history import snapshot
-from tessera.operators.merge import BucketedTable
+from tessera.operators.merge import KeyedTable
 from tessera.plans.health import gold, silver
 from tessera.plans.health.bronze import BRONZE_SPECS, RAW_OF, bronze_view
 from tessera.storage import TableStore
@@ -217,11 +217,11 @@ class HealthBuild:
         s = self.layers["silver"]
         stored: dict[str, DataFrame] = {}
         stored["silver_patients"] = s.replace("silver_patients", silver.silver_patients(bronze["bronze_patients"], m.as_of))
-        # Keyed tables live in hash buckets, so a later incremental run rewrites only touched buckets.
-        stored["silver_encounters"] = BucketedTable(self.spark, s.path("silver_encounters"), "encounter_id").merge(
+        # A later incremental run writes only its own rows to these.
+        stored["silver_encounters"] = KeyedTable(self.spark, s.path("silver_encounters"), "encounter_id").merge(
             silver.latest_encounters(bronze["bronze_encounters"])
         )
-        stored["silver_medications"] = BucketedTable(self.spark, s.path("silver_medications"), "medication_id").merge(
+        stored["silver_medications"] = KeyedTable(self.spark, s.path("silver_medications"), "medication_id").merge(
             silver.latest_medications(bronze["bronze_medications"]), keep_null_keys=True
         )
         for name, fn in [

@@ -125,9 +125,9 @@ class AppendTable:
     def write_batch(self, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def read(self, schema=None) -> DataFrame | None:
-        """All committed batches, or ``None`` while the table is empty."""
-        ids = self.batch_ids()
+    def read(self, schema=None, only: list[int] | None = None) -> DataFrame | None:
+        """All committed batches (or ``only`` some), or ``None`` while there is none."""
+        ids = self.batch_ids() if only is None else only
         if not ids:
             return None
         paths = [f"{self.path}/batch={i}" for i in ids]

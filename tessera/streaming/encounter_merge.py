@@ -6,10 +6,9 @@ same winner rule (latest stop, then highest claim cost, then highest
 coverage). Because "keep the winner" is associative and commutative, the
 final table does not depend on how the stream is split into batches or in
 which order they arrive, and replaying a batch after a restart changes
-nothing. Progress is kept in the stream's checkpoint folder. The table is
-stored in hash buckets of encounter_id, so a micro-batch rewrites only the
-buckets its ids fall into; a batch replayed after an interrupted write
-converges to the same table because the merge is idempotent.
+nothing. Progress is kept in the stream's checkpoint folder. A micro-batch
+writes only its own rows, under the stream's batch id: one that stopped midway
+is invisible, and its replay takes its place.
 """
 
 from __future__ import annotations
@@ -17,19 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tessera.operators.merge import BucketedTable
+from tessera.operators.merge import KeyedTable
 from tessera.plans.health.bronze import BRONZE_SPECS, bronze_view
 from tessera.plans.health.silver import ENCOUNTER_ORDER, latest_encounters
+from tessera.streaming import ANY_AGE
 
 RAW_ENCOUNTER_SCHEMA = T.StructType(
     [T.StructField(src, T.StringType()) for _, src, _ in BRONZE_SPECS["bronze_encounters"]]
 )
 
 
-def merge_encounter_batch(table: BucketedTable, batch: DataFrame) -> None:
+def merge_encounter_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of raw encounter rows into the silver table."""
     source = latest_encounters(bronze_view(batch, "bronze_encounters"))
-    table.merge(source, order_by=ENCOUNTER_ORDER)
+    table.merge(source, batch_id=batch_id)
 
 
 def run_encounter_stream(
@@ -38,7 +38,6 @@ def run_encounter_stream(
     table_path: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Process every raw encounter file available under ``landing_dir``; returns the table.
 
@@ -46,13 +45,13 @@ def run_encounter_stream(
     micro-batches, and stops. Rerunning with the same checkpoint resumes
     after the last committed batch.
     """
-    table = BucketedTable(spark, table_path, "encounter_id", buckets)
-    reader = spark.readStream.schema(RAW_ENCOUNTER_SCHEMA)
+    table = KeyedTable(spark, table_path, "encounter_id", ENCOUNTER_ORDER)
+    reader = spark.readStream.option("maxFileAge", ANY_AGE).schema(RAW_ENCOUNTER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _batch_id: merge_encounter_batch(table, batch))
+        stream.writeStream.foreachBatch(lambda batch, batch_id: merge_encounter_batch(table, batch, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -160,38 +160,42 @@ def test_replay_in_batches_equals_one_run(spark):
     ]
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark):
-    import os
-
-    from tessera.operators.merge import BucketedTable
-
-    path = scratch_dir(spark, "bucketed")
-    table = BucketedTable(spark, path, "id", buckets=8)
-    first = spark.range(0, 400).select(F.col("id").cast("string").alias("id"), F.lit(1).alias("v"))
-    table.merge(first, order_by=["v"])
-    local = path.replace("file:", "")
-    stamps = {b: os.path.getmtime(os.path.join(local, b)) for b in os.listdir(local) if b.startswith("_bucket=")}
-    change = spark.createDataFrame([("7", 2), ("1000", 5)], "id string, v int")
-    got = table.merge(change, order_by=["v"])
+def test_merge_writes_only_its_own_rows(spark):
+    from tessera.operators.merge import KeyedTable
+
+    table = KeyedTable(spark, scratch_dir(spark, "keyed"), "id", order_by=["v"])
+    table.merge(spark.range(0, 400).select(F.col("id").cast("string").alias("id"), F.lit(1).alias("v")))
+    change = spark.createDataFrame([("7", 2), ("8", 0), ("1000", 5)], "id string, v int")
+    got = table.merge(change)
     assert got.count() == 401
+    assert table.batches.read(only=[1]).count() == 3
     assert rows(got.filter("id IN ('7', '1000', '8')"), "id", "v") == [("1000", 5), ("7", 2), ("8", 1)]
-    touched = {r[0] for r in change.select(F.pmod(F.xxhash64("id"), F.lit(8))).collect()}
-    after = {b: os.path.getmtime(os.path.join(local, b)) for b in stamps}
-    untouched = [b for b in stamps if int(b.split("=")[1]) not in touched]
-    assert untouched and all(after[b] == stamps[b] for b in untouched)
     before = rows(got, "id", "v")
-    again = table.merge(change, order_by=["v"])
-    assert rows(again, "id", "v") == before
+    table.compact()
+    assert rows(table.read(), "id", "v") == before
+    assert rows(table.merge(change), "id", "v") == before
+
+
+def test_interrupted_merge_is_replayed(spark, tmp_path):
+    from tessera.operators.merge import KeyedTable
+
+    table = KeyedTable(spark, str(tmp_path), "id")
+    first = spark.createDataFrame([("1", "a"), ("2", "b")], "id string, v string")
+    second = spark.createDataFrame([("2", "B"), (None, "x")], "id string, v string")
+    table.merge(first, keep_null_keys=True, batch_id=0)
+    whole = rows(table.merge(second, keep_null_keys=True, batch_id=1), "id", "v")
+    (tmp_path / "merged" / "batch=1" / "_SUCCESS").unlink()  # as if the write had stopped
+    assert rows(table.read(), "id", "v") == [("1", "a"), ("2", "b")]
+    assert rows(table.merge(second, keep_null_keys=True, batch_id=1), "id", "v") == whole
 
 
-def test_bucketed_merge_keeps_null_keys_once(spark):
-    from tessera.operators.merge import BucketedTable
+def test_merge_keeps_null_keys_once(spark):
+    from tessera.operators.merge import KeyedTable
 
-    table = BucketedTable(spark, scratch_dir(spark, "bucketed"), "id", buckets=4)
+    table = KeyedTable(spark, scratch_dir(spark, "keyed"), "id")
     src = spark.createDataFrame([(None, "x"), (None, "x"), ("1", "a"), ("2", "b")], "id string, v string")
     table.merge(src, keep_null_keys=True)
-    out = table.merge(src, keep_null_keys=True)
-    assert out.count() == 4
+    assert table.merge(src, keep_null_keys=True).count() == 4
     newer = spark.createDataFrame([("2", "B"), (None, "y")], "id string, v string")
     got = table.merge(newer, keep_null_keys=True)
     assert rows(got, "id", "v") == rows(spark.createDataFrame([(None, "x"), (None, "x"), (None, "y"), ("1", "a"), ("2", "B")], "id string, v string"), "id", "v")
