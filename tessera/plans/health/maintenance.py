@@ -77,11 +77,11 @@ def payors_insert_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
 ENCOUNTERS_BY_CLASS_SINCE = """
 SELECT encounter_id, encounter_class, start_time
 FROM silver_encounters_view
-WHERE encounter_class = :encounter_class AND start_time >= :since
+WHERE encounter_class = :encounter_class AND start_time >= CAST(:since AS TIMESTAMP_NTZ)
 """
 
-#: Parameter sets of the appending runs: (run_no, class, since).
-APPEND_RUNS = [(1, "emergency", dt.datetime(2023, 1, 1)), (2, "inpatient", dt.datetime(2024, 1, 1))]
+#: Parameter sets of the appending runs: (run_no, class, since); the date is text, so that no time zone shifts it.
+APPEND_RUNS = [(1, "emergency", "2023-01-01"), (2, "inpatient", "2024-01-01")]
 
 
 def encounters_param_append(spark: SparkSession, raw_dir: str) -> DataFrame:
