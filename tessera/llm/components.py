@@ -8,6 +8,8 @@ before it is shuffled and its join can be split.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     folder = scratch_dir(spark, "components")
     current = links.select("a", "b").filter("a != b").distinct()
     seen = None
-    for step in range(10_000):
+    for step in count():
         current.write.parquet(f"{folder}/{step}")
         current = spark.read.parquet(f"{folder}/{step}")
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

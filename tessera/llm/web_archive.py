@@ -15,9 +15,10 @@ several ranges, as boundaries include the time.
 from __future__ import annotations
 
 import bisect
+import gzip
 import hashlib
+import io
 import re
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -92,21 +93,21 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     records.write.option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
 
 
-def read_records(archive: bytes) -> Iterator[tuple[dict[bytes, bytes], memoryview]]:
-    """Header fields and block of each record of a gzip-compressed archive."""
-    data = memoryview(zlib.decompress(archive, wbits=31)) if archive else memoryview(b"")
-    whole, at = data.obj, 0
-    while at < len(data):
-        end = whole.index(b"\r\n\r\n", at)
-        fields = dict(line.split(b": ", 1) for line in whole[at:end].split(b"\r\n")[1:])
-        at = end + 4 + int(fields[b"Content-Length"])
-        yield fields, data[end + 4 : at]
-        at += 4
+def read_records(archive: bytes) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
+    """Header fields and block of each record of a gzip-compressed archive, one record in memory at a time."""
+    data = gzip.open(io.BytesIO(archive))
+    while data.readline():  # the version
+        fields = {}
+        while (line := data.readline()) != b"\r\n":
+            name, value = line[:-2].split(b": ", 1)
+            fields[name] = value
+        yield fields, data.read(int(fields[b"Content-Length"]))
+        data.read(4)
 
 
-def capture(fields: dict[bytes, bytes], block: memoryview) -> dict:
+def capture(fields: dict[bytes, bytes], block: bytes) -> dict:
     """Index entry of a record; the digest of a response is taken from its payload anew."""
-    http, _, payload = bytes(block).partition(b"\r\n\r\n")
+    http, _, payload = block.partition(b"\r\n\r\n")
     revisit = fields[b"WARC-Type"] == b"revisit"
     refers = _ID.match(fields.get(b"WARC-Refers-To", b""))
     number = _ID.match(fields[b"WARC-Record-ID"])[1]
