@@ -65,100 +65,62 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[Test]) -> DataFra
 
     failures: unique = distinct non-null values occurring more than once;
     not_null = rows with NULL; relationships = child rows with a non-null key
-    absent from the parent. The unique and not_null tests of one model are
-    answered by one aggregate over that model.
+    absent from the parent. Rows are counted per value before anything else,
+    so a value that very many rows share costs one row per task. The unique
+    and not_null tests of a column share that count.
     """
-    parts: list[DataFrame] = []
-    by_model: dict[str, list[Test]] = {}
+    by_column: dict[tuple[str, str], list[Test]] = {}
+    references: dict[str, list[Test]] = {}
     for t in tests:
-        by_model.setdefault(t.model, []).append(t)
-
-    for model, model_tests in by_model.items():
-        df = tables[model]
-        null_tests = [t for t in model_tests if t.test == "not_null"]
-        if null_tests:
-            counts = df.agg(
-                *[F.count_if(F.col(t.column_name).isNull()).alias(f"_n{i}") for i, t in enumerate(null_tests)]
-            )
-            parts.append(
-                counts.select(
-                    F.explode(
-                        F.array(
-                            *[
-                                F.struct(
-                                    F.lit(t.layer).alias("layer"),
-                                    F.lit(t.model).alias("model"),
-                                    F.lit(t.column_name).alias("column_name"),
-                                    F.lit("not_null").alias("test"),
-                                    F.col(f"_n{i}").cast("bigint").alias("failures"),
-                                )
-                                for i, t in enumerate(null_tests)
-                            ]
-                        )
-                    ).alias("r")
-                ).select("r.*")
-            )
-        for t in model_tests:
-            if t.test != "unique":
-                continue
-            failures = repeated_values(df, t.column_name).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(
-                failures.select(
-                    F.lit(t.layer).alias("layer"),
-                    F.lit(t.model).alias("model"),
-                    F.lit(t.column_name).alias("column_name"),
-                    F.lit(t.test).alias("test"),
-                    F.col("failures").cast("bigint").alias("failures"),
-                )
-            )
-        rel_tests = [t for t in model_tests if t.test == "relationships"]
-        if rel_tests:
-            parts.append(_relationship_failures(df, rel_tests, tables))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.withColumn("passed", F.col("failures") == 0)
-
+        if t.test == "relationships":
+            references.setdefault(t.model, []).append(t)
+        else:
+            by_column.setdefault((t.model, t.column_name), []).append(t)
+    parts = [_value_failures(tables[model], column_tests) for (model, _), column_tests in by_column.items()]
+    parts += [_relationship_failures(tables[model], model_tests, tables) for model, model_tests in references.items()]
+    return union_all(parts).withColumn("passed", F.col("failures") == 0)
+
+
+def _result_rows(counts: DataFrame, tests: Sequence[Test], failures: Sequence[Column]) -> DataFrame:
+    """One result row per test from a one-row aggregate."""
+    results = [
+        F.struct(
+            F.lit(t.layer).alias("layer"),
+            F.lit(t.model).alias("model"),
+            F.lit(t.column_name).alias("column_name"),
+            F.lit(t.test).alias("test"),
+            F.coalesce(n, F.lit(0)).cast("bigint").alias("failures"),
+        )
+        for t, n in zip(tests, failures)
+    ]
+    return counts.select(F.explode(F.array(*results)).alias("r")).select("r.*")
 
-def _relationship_failures(child: DataFrame, tests: Sequence[Test], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All reference tests of one child model answered by one pass over the child.
 
-    The child's key columns are left-joined to each parent's distinct keys
-    (marked as found); one aggregate then counts, per test, the non-null
-    child keys that found no parent.
-    """
-    probe = child.select(*dict.fromkeys(t.column_name for t in tests))
-    for i, t in enumerate(tests):
-        keys = (
-            tables[t.parent_model]
-            .select(F.col(t.parent_field).alias(f"_k{i}"))
-            .filter(F.col(f"_k{i}").isNotNull())
-            .distinct()
-            .withColumn(f"_found{i}", F.lit(True))
+def _value_failures(df: DataFrame, tests: Sequence[Test]) -> DataFrame:
+    """The unique and not_null tests of one column."""
+    value = F.col(tests[0].column_name)
+    if any(t.test == "unique" for t in tests):
+        per_value = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        counts = per_value.agg(
+            F.count_if(F.col("value").isNotNull() & (F.col("n") > 1)).alias("unique"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("not_null"),
         )
-        probe = probe.join(keys, F.col(t.column_name) == F.col(f"_k{i}"), "left").drop(f"_k{i}")
-    counts = probe.agg(
-        *[
-            F.count_if(F.col(t.column_name).isNotNull() & F.col(f"_found{i}").isNull()).alias(f"_f{i}")
-            for i, t in enumerate(tests)
-        ]
+    else:
+        counts = df.agg(F.count_if(value.isNull()).alias("not_null"))
+    return _result_rows(counts, tests, [F.col(t.test) for t in tests])
+
+
+def _relationship_failures(child: DataFrame, tests: Sequence[Test], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All reference tests of one child model, by one pass over the child; keys are compared as text."""
+    keys = [F.struct(F.lit(i).alias("test"), F.col(t.column_name).cast("string").alias("key")) for i, t in enumerate(tests)]
+    used = child.select(F.explode(F.array(*keys)).alias("k")).select("k.*").filter("key IS NOT NULL")
+    per_key = used.groupBy("test", "key").agg(F.count(F.lit(1)).alias("n"))
+    known = union_all(
+        [tables[t.parent_model].select(F.lit(i).alias("test"), F.col(t.parent_field).cast("string").alias("key")) for i, t in enumerate(tests)]
     )
-    return counts.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(t.layer).alias("layer"),
-                        F.lit(t.model).alias("model"),
-                        F.lit(t.column_name).alias("column_name"),
-                        F.lit("relationships").alias("test"),
-                        F.col(f"_f{i}").cast("bigint").alias("failures"),
-                    )
-                    for i, t in enumerate(tests)
-                ]
-            )
-        ).alias("r")
-    ).select("r.*")
+    missing = per_key.join(known, ["test", "key"], "left_anti")
+    counts = missing.agg(*[F.sum(F.when(F.col("test") == i, F.col("n"))).alias(f"n{i}") for i in range(len(tests))])
+    return _result_rows(counts, tests, [F.col(f"n{i}") for i in range(len(tests))])
 
 
 def expect(step: str, actual: DataFrame, expected: Column | int | None, description: str) -> DataFrame:

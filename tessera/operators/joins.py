@@ -1,4 +1,4 @@
-"""Joins declared as data, and broadcasts behind a size check."""
+"""Joins declared as data."""
 
 from __future__ import annotations
 
@@ -10,18 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check is a bounded count (it stops reading after ``max_rows + 1``
-    rows), so it is cheap even on a large table. Larger inputs are returned
-    unmarked and the planner (with adaptive execution) picks a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 @dataclass(frozen=True)
 class JoinSpec:
     """One left join of a declared join list.
@@ -35,7 +23,6 @@ class JoinSpec:
     alias: str
     on: dict[str, str]
     columns: dict[str, str] = field(default_factory=dict)
-    broadcast_max_rows: int | None = None
 
 
 def join_from_config(base: DataFrame, specs: Sequence[JoinSpec], base_columns: Sequence[Column | str]) -> DataFrame:
@@ -52,10 +39,7 @@ def join_from_config(base: DataFrame, specs: Sequence[JoinSpec], base_columns: S
 
     def step(acc: DataFrame, spec: JoinSpec) -> DataFrame:
         needed = list(dict.fromkeys([*spec.on.values(), *spec.columns.keys()]))
-        right = spec.right.select(*needed)
-        if spec.broadcast_max_rows is not None:
-            right = broadcast_if_small(right, spec.broadcast_max_rows)
-        right = right.alias(spec.alias)
+        right = spec.right.select(*needed).alias(spec.alias)
         cond = reduce(
             lambda x, y: x & y,
             [F.col(f"_base.{left}") == F.col(f"{spec.alias}.{r}") for left, r in spec.on.items()],

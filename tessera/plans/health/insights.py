@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.asof import join_latest
+from tessera.plans.health.bronze import BRONZE_PATIENTS_SQL
 from tessera.plans.health.duckdb_sql import (
     SILVER_CLAIMS_SQL,
     SILVER_CONDITIONS_SQL,
     SILVER_ENCOUNTERS_SQL,
+    SILVER_MEDICATIONS_SQL,
     SILVER_ORGANIZATIONS_SQL,
+    SILVER_PROCEDURES_SQL,
     SILVER_PROVIDERS_SQL,
 )
 from tessera.plans.health.models import HealthModels
@@ -137,3 +141,54 @@ r AS (SELECT s.*, EXISTS (SELECT 1 FROM s n WHERE n.patient_id = s.patient_id AN
 SELECT r.organization_id, o.hospital_name, count(*) AS stays, count(*) FILTER (WHERE again) AS readmissions,
   count(*) FILTER (WHERE again) / count(*) AS readmission_rate
 FROM r LEFT JOIN o ON r.organization_id = o.organization_id GROUP BY 1, 2"""
+
+
+def encounter_care_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per encounter: its distinct diagnoses, its prescriptions and procedures, and what these cost.
+
+    Each table is summed per encounter before the join, so that none multiplies
+    the figures of another. Procedures have no key; equal rows count once.
+    """
+    m = HealthModels(spark, raw_dir)
+    found = m.silver_conditions.groupBy("encounter_id").agg(F.count_distinct("condition_code").alias("conditions"))
+    given = m.silver_medications.groupBy("encounter_id").agg(F.count("*").alias("medications"), F.sum("total_cost").alias("medication_cost"))
+    done = m.silver_procedures.distinct().groupBy("encounter_id").agg(F.count("*").alias("procedures"), F.sum("base_cost").alias("procedure_cost"))
+    whole = m.silver_encounters.select("encounter_id", "patient_id", "total_claim_cost")
+    for part in (found, given, done):
+        whole = whole.join(part, "encounter_id", "left")
+    return whole.fillna(0, ["conditions", "medications", "procedures"])
+
+
+ENCOUNTER_CARE_SUMMARY_SQL = f"""WITH e AS ({SILVER_ENCOUNTERS_SQL}), c AS ({SILVER_CONDITIONS_SQL}), m AS ({SILVER_MEDICATIONS_SQL}),
+p AS (SELECT DISTINCT * FROM ({SILVER_PROCEDURES_SQL})),
+cs AS (SELECT encounter_id, count(DISTINCT condition_code) AS n FROM c GROUP BY 1),
+ms AS (SELECT encounter_id, count(*) AS n, sum(total_cost) AS cost FROM m GROUP BY 1),
+ps AS (SELECT encounter_id, count(*) AS n, sum(base_cost) AS cost FROM p GROUP BY 1)
+SELECT e.encounter_id, e.patient_id, e.total_claim_cost, coalesce(cs.n, 0) AS conditions, coalesce(ms.n, 0) AS medications,
+  CAST(ms.cost AS DECIMAL(22,2)) AS medication_cost, coalesce(ps.n, 0) AS procedures, CAST(ps.cost AS DECIMAL(22,2)) AS procedure_cost
+FROM e LEFT JOIN cs ON cs.encounter_id = e.encounter_id LEFT JOIN ms ON ms.encounter_id = e.encounter_id
+LEFT JOIN ps ON ps.encounter_id = e.encounter_id"""
+
+
+def insurer_at_encounter(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The insurer on file for the patient when each encounter began, beside the payor billed."""
+    m = HealthModels(spark, raw_dir)
+    encounters = m.silver_encounters.select("encounter_id", "patient_id", "start_time", F.col("payor_id").alias("billed_payor_id"))
+    # The greatest insurer of a time counts, so it stands before the key.
+    versions = m.bronze("bronze_patients").select("insurance_provider", "patient_id", "updated_at")
+    found = join_latest(encounters, versions, "patient_id", "start_time", "updated_at", "on_file")
+    return found.select(
+        *encounters.columns,
+        F.col("on_file.updated_at").alias("version_from"),
+        F.col("on_file.insurance_provider").alias("insurer_id"),
+        (F.col("billed_payor_id") == F.col("on_file.insurance_provider")).alias("payor_matches"),
+    )
+
+
+INSURER_AT_ENCOUNTER_SQL = f"""WITH e AS ({SILVER_ENCOUNTERS_SQL}), b AS ({BRONZE_PATIENTS_SQL}),
+v AS (SELECT e.encounter_id, b.updated_at, b.insurance_provider,
+  row_number() OVER (PARTITION BY e.encounter_id ORDER BY b.updated_at DESC, b.insurance_provider DESC NULLS LAST) AS rn
+  FROM e JOIN b ON b.patient_id = e.patient_id AND b.updated_at <= e.start_time)
+SELECT e.encounter_id, e.patient_id, e.start_time, e.payor_id AS billed_payor_id, v.updated_at AS version_from,
+  v.insurance_provider AS insurer_id, e.payor_id = v.insurance_provider AS payor_matches
+FROM e LEFT JOIN v ON v.encounter_id = e.encounter_id AND v.rn = 1"""

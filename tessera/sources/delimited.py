@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.joins import broadcast_if_small
 from tessera.session import shared_dir
-from tessera.storage import AppendTable, TableStore
+from tessera.storage import AppendTable
 
 # A null marker that never occurs in text: with it, an unquoted empty field
 # reads as NULL while a quoted empty field ("") stays an empty string.
@@ -108,8 +107,7 @@ def with_file_record_numbers(df: DataFrame, file_col: str = "file_name", number_
     splits = tagged.groupBy("_file", "_block").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    # One row per file split: broadcast when the split count is modest, else a shuffle join.
-    numbered = tagged.join(broadcast_if_small(offsets, max_rows=200_000), ["_file", "_block"])
+    numbered = tagged.join(offsets, ["_file", "_block"])
     return numbered.withColumn(number_col, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("bigint")).withColumn(
         file_col, F.col("_file")
     ).drop("_file", "_block", "_mono", "_first", "_offset")
@@ -188,8 +186,7 @@ class FileView:
 
 def load_strict(
     spark: SparkSession,
-    store: TableStore,
-    name: str,
+    table: AppendTable,
     paths: str | Sequence[str],
     fmt: DelimitedFormat,
     schema: T.StructType,
@@ -199,14 +196,13 @@ def load_strict(
 
     Parsing runs in FAILFAST mode over every declared column (the full-width
     write means no column is pruned away, so short records are caught too).
-    The appended table is written as a new version, so a failed load leaves
-    the previous version current and appends nothing.
+    A load writes only its own rows, as a batch that counts once it is whole:
+    a failed load leaves the table as it was. Returns the table.
     """
     opts = {**fmt.options(), "mode": "FAILFAST", "timestampNTZFormat": timestamp_format, "timestampFormat": timestamp_format}
     incoming = spark.read.options(**opts).schema(schema).csv(paths if isinstance(paths, str) else list(paths))
-    current = store.read(name) if store.exists(name) else None
-    combined = incoming if current is None else current.unionByName(incoming)
-    return store.replace(name, combined)
+    table.write_batch(table.next_batch_id(), incoming)
+    return table.read(schema)
 
 
 def land_text_files(

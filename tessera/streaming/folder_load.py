@@ -9,7 +9,8 @@ replayed after a restart replaces its own earlier attempt.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tessera.storage import AppendTable
 from tessera.streaming import ANY_AGE
@@ -23,12 +24,22 @@ def load_folder(
     table: AppendTable,
     checkpoint_dir: str,
     options: dict[str, str] | None = None,
+    run_col: str | None = None,
 ) -> DataFrame | None:
-    """Append the rows of files not loaded before; returns the whole table."""
-    reader = spark.readStream.option("maxFileAge", ANY_AGE).format(file_format).schema(schema).options(**(options or {}))
-    stream = reader.load(folder)
+    """Append the rows of files not loaded before, at any depth; returns the whole table.
+
+    ``run_col`` adds a column with the number of the run that loaded the row,
+    from 1; runs that find nothing new take no number. An empty file has no rows.
+    """
+    reader = spark.readStream.option("maxFileAge", ANY_AGE).option("recursiveFileLookup", "true")
+    rows = reader.format(file_format).schema(schema).options(**(options or {})).load(folder)
+    if run_col:
+        schema = StructType([*schema.fields, StructField(run_col, IntegerType())])
+        loaded = table.read(schema)
+        last = loaded.agg(F.max(run_col)).first()[0] if loaded is not None else None
+        rows = rows.withColumn(run_col, F.lit((last or 0) + 1))
     query = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: table.write_batch(batch_id, batch))
+        rows.writeStream.foreachBatch(lambda batch, batch_id: table.write_batch(batch_id, batch))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -9,6 +9,17 @@ from tessera.plans.health import insights
 
 
 @pytest.mark.parametrize("d", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["claims_aging", "provider_workload", "chronic_patients", "comorbidity_pairs", "readmissions_by_hospital"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "claims_aging",
+        "provider_workload",
+        "chronic_patients",
+        "comorbidity_pairs",
+        "readmissions_by_hospital",
+        "encounter_care_summary",
+        "insurer_at_encounter",
+    ],
+)
 def test_insight(spark, data_root, d, name):
     assert_same_rows(getattr(insights, name)(spark, f"{data_root}/{d}"), f"{data_root}/{d}", getattr(insights, f"{name.upper()}_SQL"))

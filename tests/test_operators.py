@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.checks import fingerprint, orphans, repeated_values
+from tessera.operators.asof import join_latest
+from tessera.operators.checks import Test, fingerprint, orphans, repeated_values, run_tests
 from tessera.operators.dedup import latest_by_key
 from tessera.operators.history import snapshot
 from tessera.operators.keys import StoredSequence, dense_keys, with_row_numbers
 from tessera.operators.merge import merge_frames, upsert
 from tessera.operators.mutate import LengthViolation, check_lengths, delete_where, insert_rows
 from tessera.session import scratch_dir
-from tessera.storage import TableStore
+from tessera.sources.delimited import DelimitedFormat, load_strict
+from tessera.storage import AppendTable, TableStore
 
 
 def rows(df, *cols):
@@ -215,3 +218,46 @@ def test_declared_write_keeps_old_table_on_violation(spark):
     except LengthViolation:
         pass
     assert rows(store.read("t"), "state", "n") == [("MA", 1)]
+
+
+def test_join_latest_over_many_pieces(spark):
+    # Key "a" holds most rows on both sides and spans several range partitions.
+    left = [("a", t, i) for i, t in enumerate([*range(0, 400), 7, 7])] + [("b", 3, -1), (None, 5, -2), ("c", None, -3), ("d", 9, -4)]
+    right = [("a", t, f"v{t}") for t in range(5, 400, 97)] + [("a", 5, None), ("b", 3, "x"), ("b", 3, "y"), ("b", 4, "z"), (None, 1, "n"), ("c", None, "n")]
+    found = join_latest(
+        spark.createDataFrame(left, "k string, at int, i int"), spark.createDataFrame(right, "k string, since int, v string"), "k", "at", "since", "match"
+    )
+
+    def expected(k, at):
+        fits = [(s, v or "") for key, s, v in right if key == k and None not in (k, at, s) and s <= at]
+        return max(fits)[1] if fits else None
+
+    assert sorted((r["i"], r["match"] and r["match"]["v"]) for r in found.collect()) == sorted((i, expected(k, at)) for k, at, i in left)
+
+
+def test_strict_load_appends_only_its_rows(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path / "table"))
+    schema = spark.createDataFrame([], "a int, b string").schema
+    for name, text in (("one.csv", "a,b\n1,x\n"), ("two.csv", "a,b\n2,y\n"), ("bad.csv", "a,b\n3,z\nnot a number,z\n")):
+        (tmp_path / name).write_text(text)
+    load_strict(spark, table, str(tmp_path / "one.csv"), DelimitedFormat(), schema)
+    first = sorted((tmp_path / "table" / "batch=0").iterdir())
+    assert rows(load_strict(spark, table, str(tmp_path / "two.csv"), DelimitedFormat(), schema), "a", "b") == [(1, "x"), (2, "y")]
+    assert sorted((tmp_path / "table" / "batch=0").iterdir()) == first
+    with pytest.raises(Exception):
+        load_strict(spark, table, str(tmp_path / "bad.csv"), DelimitedFormat(), schema)
+    assert rows(table.read(schema), "a", "b") == [(1, "x"), (2, "y")]
+
+
+def test_declared_tests_count_rows_of_shared_values(spark):
+    child = spark.createDataFrame([(1, "p"), (1, "q"), (2, "q"), (None, "q"), (None, None)], "id int, parent string")
+    parent = spark.createDataFrame([("p",), ("p",), (None,)], "id string")
+    tests = [Test("l", "child", "id", "unique"), Test("l", "child", "id", "not_null"), Test("l", "child", "parent", "not_null")]
+    tests.append(Test("l", "child", "parent", "relationships", "parent", "id"))
+    found = run_tests({"child": child, "parent": parent}, tests)
+    assert rows(found, "column_name", "test", "failures", "passed") == [
+        ("id", "not_null", 2, False),
+        ("id", "unique", 1, False),
+        ("parent", "not_null", 1, False),
+        ("parent", "relationships", 3, False),
+    ]
