@@ -7,7 +7,7 @@ it is shifted, holds one whole block. The blocks are indexed, every rolling
 run of the same length is looked up in that index, and the hits are extended
 to whole windows; overlapping windows join into maximal exact repeats.
 
-How the work is dealt out: documents are spread over groups by id. Groups
+How the work is dealt out: documents are spread over groups by a hash. Groups
 exchange packed arrays of hashes, dealt by hash value, and never texts or
 pairs of documents; a passage that very many documents share costs one entry
 per group. The three passes over the documents read the same shuffle.
@@ -52,8 +52,8 @@ def drop_repeated_passages(
     kept = docs.drop(words_col, removed_col)
     group, key = unused_name(kept, "group"), unused_name(kept, "key")
     with_key = kept.withColumn(key, F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID)))
-    spread = F.col(key).bitwiseXOR(F.shiftright(key, 17)).bitwiseXOR(F.shiftright(key, 35))
-    grouped = with_key.withColumn(group, F.pmod(spread, F.lit(n_groups)).cast("int"))
+    # The text takes part, so that rows that share an id, or have none, are spread too.
+    grouped = with_key.withColumn(group, F.pmod(F.xxhash64(key, text_col), F.lit(n_groups)).cast("int"))
     block = (window + 1) // 2
 
     def texts(table: pa.Table) -> list[bytes | None]:
