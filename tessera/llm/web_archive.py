@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 #: Smaller payloads are always stored whole.
 REVISIT_BYTES = 1000
 RECORDS_PER_ARCHIVE = 5000
+#: Captures per index range at most, on average; a task merges one range at a time.
+RANGE_CAPTURES = 200_000
 #: Captures sampled per index range to choose its boundaries.
 SAMPLED = 100
 
@@ -182,7 +184,6 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     captured_at, ``range`` and ``place``. Rows ordered by (range, place) are
     ordered by URL key, time and id. No archives give no rows.
     """
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
 
     def runs(batches) -> Iterator[list[dict]]:
@@ -207,7 +208,8 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.schema(entry_type).parquet(folder)
 
     total = stored.agg(F.sum(F.size("entries"))).first()[0] or 0
-    # A bounded sample: about SAMPLED captures per range.
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // RANGE_CAPTURES)
+    # A small sample: about SAMPLED captures per range.
     chance = min(1.0, ranges * SAMPLED / max(total, 1))
     keys = stored.select(F.explode("entries").alias("e")).select("e.url_key", "e.captured_at", "e.id").sample(chance, seed=1).collect()
     sample = sorted(capture_key(k.asDict()) for k in keys)
