@@ -117,17 +117,19 @@ def _slots(hashes: np.ndarray, slots: int) -> list[np.ndarray]:
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> LanguageFilter:
     """Learn from the texts of ``labelled`` that have a language.
 
-    About ``sample_texts`` per language are read, chosen by a hash of the text,
-    so that a run on the same rows learns the same. Rows with a null text or
+    About ``sample_texts`` different texts per language are read, chosen by a
+    hash of the text, so that a run on the same rows learns the same. Copies of
+    a text count once, however many there are. Rows with a null text or
     language are passed over; without any, no language is known.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    per_language = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts")).collect()  # one row per language
+    per_language = {r["lang"]: max(r["texts"], 1) for r in sizes}
     if not per_language:
         return LanguageFilter.build({})
     shares = F.create_map(*[F.lit(x) for lang, n in per_language.items() for x in (lang, min(1.0, sample_texts / n))])
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.filter(chance < shares[F.col("lang")])
+    sample = rows.filter(chance < shares[F.col("lang")]).dropDuplicates()
 
     def count(batches):
         letters = _letters()

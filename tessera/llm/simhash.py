@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.frames import unused_name
 from tessera.session import scratch_dir
 
 SHINGLE_WORDS = 4
@@ -156,11 +157,13 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with the smallest id of each group of near duplicates only; of rows that repeat an id, one stays.
+    """``docs`` with one row of each group of near duplicates: that with the smallest id, rows without an id last.
 
-    Rows without an id cannot be told apart and stay.
+    Rows are told apart by id and text, so different texts with the same id
+    are judged each on its own. Of equal ids in a group one row stays.
     """
-    groups = near_duplicate_groups(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, **options)
-    keep = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col)
-    one_each = docs.join(keep, id_col, "left_semi").dropDuplicates([id_col])
-    return one_each.unionByName(docs.filter(F.col(id_col).isNull()))
+    row = unused_name(docs, "row")
+    known = docs.withColumn(row, F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    groups = near_duplicate_groups(known, row, text_col, **options)
+    keep = groups.filter(F.col(row) == F.col("component_id")).select(row)
+    return known.join(keep, row, "left_semi").dropDuplicates([row]).select(docs.columns)

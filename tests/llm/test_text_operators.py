@@ -150,10 +150,18 @@ def test_near_duplicate_groups(spark):
         assert r["component_id"] == min(mates)
     kept = simhash.drop_near_duplicates(frame(spark, rows))
     assert kept.columns == frame(spark, []).columns
-    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(str(i) for i in {r["component_id"] for r in got if r["doc_id"] is not None} | {None})
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted({r["component_id"] for r in got})
     assert simhash.near_duplicate_groups(frame(spark, [])).count() == 0
 
 
+def test_each_text_of_a_repeated_id_is_judged(spark):
+    rng = random.Random(2)
+    one, two, three, four = (" ".join(rng.choices("abcdefghij", k=80)) for _ in range(4))
+    rows = [(3, one), (5, one), (5, two), (5, two), (None, three), (None, three), (None, two), (9, four)]
+    kept = simhash.drop_near_duplicates(frame(spark, rows)).select("doc_id", "text")
+    assert sorted_rows(kept) == sorted([(3, one), (5, two), (None, three), (9, four)], key=lambda r: [(v is None, str(v)) for v in r])
+
+
 # Compression
 
 
@@ -243,6 +251,15 @@ def test_languages_of_odd_texts(spark):
     assert nothing.decide(["the", None], letters)[0] == ["und", "und"]
 
 
+def test_copies_of_a_text_are_learned_from_once(spark):
+    rng = random.Random(3)
+    words = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["kvik", "brun", "rev", "hopper"]}
+    rows = [(" ".join(rng.choices(w, k=30)), lang) for lang, w in words.items() for _ in range(60)]
+    rows += [("copied text of one kind only", "aa")] * 5000
+    known = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string"), sample_texts=40)
+    assert known.decide(["ipsum dolor lorem", "rev hopper"], language_id._letters())[0] == ["aa", "bb"]
+
+
 # Sharding
 
 
