@@ -138,7 +138,7 @@ class SuffixAutomaton:
 
 
 def _automata(items: DataFrame, id_col: str, text_col: str, window: int, part_words: int) -> list[str]:
-    """Names of files, known to all executors, with one automaton each."""
+    """Names of files, known to all executors, with one automaton each; without items, that of one empty automaton."""
     spark = items.sparkSession
     folder = os.path.realpath(tempfile.mkdtemp(prefix="test-items-"))
     files, part, size = [], [], 0
@@ -158,7 +158,7 @@ def _automata(items: DataFrame, id_col: str, text_col: str, window: int, part_wo
         if size >= part_words:
             close()
             part, size = [], 0
-    if size:
+    if size or not files:
         close()
     return files
 
@@ -187,22 +187,25 @@ def find_leaks(
     def leak(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         loaded: list = [None, None]
         for batch in texts:
-            words = [normal_words(t) for t in batch]
-            spans: list[list] = [[] for _ in words]
-            names: list[set] = [set() for _ in words]
+            counts = [0] * len(batch)
+            spans: list[list] = [[] for _ in counts]
+            names: list[set] = [set() for _ in counts]
             for file in files:
                 if loaded[0] != file:
                     loaded[:] = None, None
                     with open(SparkFiles.get(file), "rb") as source:
                         loaded[:] = file, pickle.load(source)
-                for i, w in enumerate(words):
-                    more, found = loaded[1].scan(w)
+                # Words are split again for each part: those of a whole batch take ten times its size.
+                for i, text in enumerate(batch):
+                    words = normal_words(text)
+                    counts[i] = len(words)
+                    more, found = loaded[1].scan(words)
                     if more:
                         spans[i] = merged(spans[i] + more)
                         names[i] |= found
             yield pd.DataFrame(
                 {
-                    "n_words": [len(w) for w in words],
+                    "n_words": counts,
                     "spans": [[{"start": a, "end": b} for a, b in s] for s in spans],
                     "items": [sorted(n - {None}) for n in names],
                 }

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.arrays import mix, text_blocks
+from tessera.llm.arrays import mix
 
 UNDETERMINED = "und"
 GRAM = 4
@@ -31,6 +31,8 @@ SAMPLE_TEXTS = 2000
 MIN_SHARE = 2e-5
 SLOTS_PER_GRAM = 16
 PROBES = 2
+#: Characters that are worked on at once; n-grams across the edge of two pieces of a longer text are not counted.
+PIECE = 1 << 18
 
 
 def _letters() -> np.ndarray:
@@ -60,6 +62,21 @@ def grams(texts: list[str | None], letters: np.ndarray) -> tuple[np.ndarray, np.
     return mix(hashes[whole]), np.bincount(text[:n][whole], minlength=len(block)), lettered
 
 
+def pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
+    """All texts in blocks of about ``PIECE`` characters: the place of each piece's text in ``texts``, and the pieces."""
+    owners, block, size = [], [], 0
+    for i, at in ((i, at) for i, t in enumerate(texts) for at in range(0, len(t or "") or 1, PIECE)):
+        piece = (texts[i] or "")[at : at + PIECE]
+        if size and size + len(piece) > PIECE:
+            yield owners, block
+            owners, block, size = [], [], 0
+        owners.append(i)
+        block.append(piece)
+        size += len(piece) + 1
+    if block:
+        yield owners, block
+
+
 @dataclass(frozen=True)
 class LanguageFilter:
     """Masks of the languages per slot, and each language's chance of a false hit."""
@@ -82,30 +99,29 @@ class LanguageFilter:
 
     def decide(self, texts: list[str | None], letters: np.ndarray) -> tuple[list[str], list[float]]:
         """The language of each text, and the share of its n-grams that the language has."""
-        named: list[str] = []
-        scores: list[float] = []
-        for first, end in text_blocks(texts):
-            hashes, counts, lettered = grams(texts[first:end], letters)
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
+        hits = np.zeros((len(texts), len(self.languages)))
+        total = np.zeros(len(texts), dtype=np.int64)
+        lettered = np.zeros(len(texts), dtype=bool)
+        for owners, block in pieces(texts):
+            hashes, counts, has_letter = grams(block, letters)
             first_slots, *more = _slots(hashes, len(self.masks))
             found = self.masks[first_slots]
             for at in more:
                 found &= self.masks[at]
             ends = np.cumsum(counts)
-            hits = np.zeros((len(counts), len(self.languages)))
             for i in range(len(self.languages)):
                 bit = (found[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1)
-                total = np.concatenate([[0], np.cumsum(bit.astype(np.int64))])
-                hits[:, i] = total[ends] - total[ends - counts]
-            if not self.languages:
-                named += [UNDETERMINED] * len(counts)
-                scores += [0.0] * len(counts)
-                continue
-            true = (hits - counts[:, None] * self.false_hits) / (1 - np.minimum(self.false_hits, 0.99))
-            best = true.argmax(axis=1)
-            share = np.clip(true[np.arange(len(best)), best] / np.maximum(counts, 1), 0, 1)
-            named += [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered)]
-            scores += np.where(lettered, share, 0.0).tolist()
-        return named, scores
+                upto = np.concatenate([[0], np.cumsum(bit.astype(np.int64))])
+                np.add.at(hits[:, i], owners, upto[ends] - upto[ends - counts])
+            np.add.at(total, owners, counts)
+            np.logical_or.at(lettered, owners, has_letter)
+        true = (hits - total[:, None] * self.false_hits) / (1 - np.minimum(self.false_hits, 0.99))
+        best = true.argmax(axis=1)
+        share = np.clip(true[np.arange(len(best)), best] / np.maximum(total, 1), 0, 1)
+        named = [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered)]
+        return named, np.where(lettered, share, 0.0).tolist()
 
 
 def _slots(hashes: np.ndarray, slots: int) -> list[np.ndarray]:
@@ -136,9 +152,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
         for batch in batches:
             table = pa.Table.from_batches([batch]).to_pandas()
             for lang, texts in table.groupby("lang")["text"]:
-                texts = texts.tolist()
-                for first, end in text_blocks(texts):
-                    found, times = np.unique(grams(texts[first:end], letters)[0], return_counts=True)
+                for _, block in pieces(texts.tolist()):
+                    found, times = np.unique(grams(block, letters)[0], return_counts=True)
                     yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "gram": found.view(np.int64), "n": times})
 
     counted = sample.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

@@ -251,6 +251,25 @@ def test_languages_of_odd_texts(spark):
     assert nothing.decide(["the", None], letters)[0] == ["und", "und"]
 
 
+def test_long_texts_are_judged_in_pieces(monkeypatch):
+    letters = language_id._letters()
+    known = {lang: np.unique(language_id.grams([text], letters)[0]) for lang, text in (("en", "the cat and the dog"), ("de", "der Hund und die Katze"))}
+    languages = language_id.LanguageFilter.build(known)
+    texts = ["the cat and the dog " * 40, None, "der Hund und die Katze " * 3, "", "1" * 500 + "the dog"]
+    whole = languages.decide(texts, letters)
+    monkeypatch.setattr(language_id, "PIECE", 100)
+    blocks = list(language_id.pieces(texts))
+    assert max(sum(map(len, block)) for _, block in blocks) <= 100
+    joined = [""] * len(texts)
+    for owners, block in blocks:
+        for i, piece in zip(owners, block):
+            joined[i] += piece
+    assert joined == [t or "" for t in texts]
+    named, scores = languages.decide(texts, letters)
+    assert named == whole[0] == ["en", "und", "de", "und", "en"]
+    assert np.allclose(scores, whole[1], atol=0.1)
+
+
 def test_copies_of_a_text_are_learned_from_once(spark):
     rng = random.Random(3)
     words = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["kvik", "brun", "rev", "hopper"]}
