@@ -24,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import unused_name
+from tessera.llm.frames import read_through, unused_name
 
 #: Words of an item that count as a leak.
 WINDOW = 10
@@ -186,7 +186,7 @@ def find_leaks(
     @F.pandas_udf(kind)
     def leak(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         loaded: list = [None, None]
-        for batch in texts:
+        for batch in read_through(texts):
             counts = [0] * len(batch)
             spans: list[list] = [[] for _ in counts]
             names: list[set] = [set() for _ in counts]

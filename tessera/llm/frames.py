@@ -1,7 +1,10 @@
-"""Small helpers for DataFrames whose other columns are not known."""
+"""Small helpers for DataFrames whose other columns are not known, and for their batches in Python workers."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -12,3 +15,9 @@ def unused_name(df: DataFrame, base: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def read_through(batches: Iterator) -> Iterator:
+    """The batches of a task; after the last, memory that Arrow keeps for later ones is given back, as idle workers live on."""
+    yield from batches
+    pa.default_memory_pool().release_unused()

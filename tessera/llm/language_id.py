@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.arrays import mix
+from tessera.llm.frames import read_through
 
 UNDETERMINED = "und"
 GRAM = 4
@@ -149,7 +150,7 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
     def count(batches):
         letters = _letters()
-        for batch in batches:
+        for batch in read_through(batches):
             table = pa.Table.from_batches([batch]).to_pandas()
             for lang, texts in table.groupby("lang")["text"]:
                 for _, block in pieces(texts.tolist()):
@@ -171,7 +172,7 @@ def identify(known: LanguageFilter, text: Column, spark) -> Column:
     @F.pandas_udf("struct<lang:string,score:double>")
     def decide(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         letters = _letters()
-        for texts in batches:
+        for texts in read_through(batches):
             named, scores = shared.value.decide(texts.tolist(), letters)
             yield pd.DataFrame({"lang": named, "score": scores})
 

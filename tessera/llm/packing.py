@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tessera.llm.frames import read_through
 from tessera.session import scratch_dir
 
 SEQUENCE_TOKENS = 2048
@@ -128,7 +129,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: str) -
             known = _tokenizers[tokenizer_file] = WordTokenizer(tokenizer_file)
         end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         compress = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
+        for batch in read_through(batches):
             packed, places, sizes = [], [], []
             for text in batch.column(1).to_pylist():
                 ids = known.ids(text or "") + end
@@ -181,7 +182,7 @@ def pack(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col:
 
     def cut(batches):
         decompress = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
+        for batch in read_through(batches):
             rows = []
             for i, (packed, begin) in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
                 ids = memoryview(decompress(packed))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.frames import unused_name
+from tessera.llm.frames import read_through, unused_name
 from tessera.session import scratch_dir
 
 SHINGLE_WORDS = 4
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Columns id and ``fingerprint`` (the 64 bits as a signed long), one row per row of ``docs``."""
 
     def compute(batches):
-        for batch in batches:
+        for batch in read_through(batches):
             prints = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=[id_col, "fingerprint"])
 
