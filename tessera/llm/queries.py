@@ -17,8 +17,8 @@ from tessera.session import scratch_dir
 
 #: (host and start of path, verdict) of the crawl.
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-#: Hosts known for unwanted pages.
-BLOCKED_HOSTS = ("cheap-pills.example.com", "spam-farm.example.org")
+#: What the names of unwanted hosts have: some words anywhere, those that are also parts of harmless ones only on their own.
+UNWANTED_NAMES = r"casino|gambling|jackpot|porn|viagra|(?<!\p{L})(?:ads|adult|bets?|betting|escorts?|pills?|poker|sex|spam|xxx)(?!\p{L})"
 #: Start of the crawl; pages were fetched in order of their ids, one a second.
 CRAWL_START = "2024-01-01T00:00:00Z"
 SHARDS = 8
@@ -81,8 +81,11 @@ def compression_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per page: host, path, the rule that fits best and whether the URL is allowed."""
-    return url_filter.judge_urls(_table(spark, table_dir, "pages"), URL_RULES, BLOCKED_HOSTS)
+    """Per page: host, path, the rule that fits best and whether the URL is allowed; without a rule, unwanted hosts are blocked."""
+    pages = _table(spark, table_dir, "pages")
+    # Only the unwanted hosts reach the driver, each once.
+    blocked = url_filter.hosts_named(pages, UNWANTED_NAMES).toArrow().column("host").to_pylist()
+    return url_filter.judge_urls(pages, URL_RULES, blocked)
 
 
 def held_out(doc_id: Column) -> Column:

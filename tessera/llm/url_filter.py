@@ -34,6 +34,12 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def hosts_named(pages: DataFrame, pattern: str, url_col: str = "url") -> DataFrame:
+    """Column ``host``: each host of ``pages`` once whose name has a match of the regular expression; user names do not count."""
+    hosts = pages.select(host_of(F.col(url_col)).alias("host"))
+    return hosts.filter(F.substring_index("host", "@", -1).rlike(pattern)).distinct()
+
+
 class UrlFilter:
     """Filter entries as files that every executor maps into memory.
 

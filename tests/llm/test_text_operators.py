@@ -22,6 +22,7 @@ from tessera.llm import (
     html_text,
     language_id,
     packing,
+    queries,
     sharding,
     simhash,
     url_filter,
@@ -227,6 +228,17 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0), rules, []).count() == 0
 
 
+def test_unwanted_hosts_of_all_pages_are_blocked(spark, tmp_path):
+    # Made-up hosts.
+    unwanted = ["www.spam-farm.example.com", "m.casino-win.example.com", "bestcasino24.example.com", "Free-Bets.example.com:80", "adult-x.example.com", "ads-track.example.com", "pills.example.com"]
+    harmless = ["oil-spills.example.com", "roads.example.com", "essex.example.com", "alphabets.example.com", "casino@news.example.com", "example.com"]
+    urls = [f"http://{h}/{path}" for h in unwanted + harmless for path in ("", "casino", "de/1")] + [None, "casino"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    for r in queries.url_verdicts(spark, str(tmp_path)).collect():
+        url = urls[r["page_id"]] or ""
+        assert r["verdict"] == ("block" if url.endswith("/de/1") or any(f"//{h}/" in url for h in unwanted) else "allow"), url
+
+
 # Languages
 
 
