@@ -3,7 +3,9 @@
 Repetitive text compresses far better than prose, and encoded or random text
 far worse. The share of its size that zstandard leaves of a document, and of
 each chunk of fixed size, must lie in a band that depends on the length: short
-texts compress less, because there is less to repeat.
+texts compress less, because there is less to repeat. A single chunk above its
+band rejects a text of any length, since prose never compresses that badly. A
+long text may have a few chunks below theirs, such as a table of contents.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ BANDS = (
     (None, 0.33, 0.65),
 )
 CHUNK_BYTES = 4096
-#: A document is rejected if more than this share of its chunks lies outside their band.
-MAX_BAD_CHUNKS = 0.5
+#: A document is rejected if more than this share of its chunks compresses too well.
+MAX_REPETITIVE_CHUNKS = 0.1
 LEVEL = 3
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -36,9 +38,10 @@ _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION = bytes(range(0x80, 0xC0))
 
 
-def in_band(size: int, compressed: int, bands=BANDS) -> bool:
+def band_side(size: int, compressed: int, bands=BANDS) -> int:
+    """0 in the band for ``size``, -1 below it (repetitive), 1 above it (encoded or random)."""
     low, high = next((low, high) for end, low, high in bands if end is None or size <= end)
-    return low * size <= compressed <= high * size
+    return (compressed > high * size) - (compressed < low * size)
 
 
 def repeated_words(words: list[bytes], window: int = 3) -> int:
@@ -72,8 +75,9 @@ def measure(text: bytes, compress, bands=BANDS) -> tuple:
     chunks = [text[i : i + CHUNK_BYTES] for i in range(0, size, CHUNK_BYTES)]
     # A last chunk that is short says little beside full ones.
     chunks = chunks[:-1] if len(chunks) > 1 and len(chunks[-1]) < CHUNK_BYTES // 2 else chunks
-    bad = sum(not in_band(len(c), len(compress(c)), bands) for c in chunks) if len(chunks) > 1 else 0
-    kept = not base_failed and in_band(size, packed, bands) and bad <= MAX_BAD_CHUNKS * len(chunks)
+    sides = [band_side(len(c), len(compress(c)), bands) for c in chunks] if len(chunks) > 1 else []
+    chunks_pass = 1 not in sides and sides.count(-1) <= MAX_REPETITIVE_CHUNKS * len(sides)
+    kept = not base_failed and band_side(size, packed, bands) == 0 and chunks_pass
     return (
         n,
         len(b"".join(words).translate(None, _CONTINUATION)),
@@ -81,7 +85,7 @@ def measure(text: bytes, compress, bands=BANDS) -> tuple:
         repeated_lines(text),
         repeated,
         packed / size if size else None,
-        bad,
+        len(sides) - sides.count(0),
         base_failed,
         kept,
     )

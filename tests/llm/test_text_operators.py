@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -199,6 +200,27 @@ def test_compression_bands():
     assert not verdict(line)
 
 
+def test_long_texts_that_are_partly_encoded_are_rejected():
+    import zstandard
+
+    compress = zstandard.ZstdCompressor(level=3).compress
+    rng = random.Random(5)
+    # As in prose, few words are common and many are rare.
+    words = ["".join(rng.choices("etaoinshrdlucmfwypvbgk", range(22, 0, -1), k=rng.randint(2, 9))) for _ in range(3000)]
+    prose = lambda size: " ".join(rng.choices(words, [1 / (i + 5) for i in range(3000)], k=size // 3)).encode()[:size]
+    verdict = lambda *parts: compression_quality.measure(b" ".join(parts), compress)[-1]
+    for size in (20_000, 60_000, 200_000):
+        assert verdict(prose(size))
+        for junk in (6_000, 20_000):
+            # Random bytes, made up for the test, as an embedded file would look.
+            encoded = base64.b64encode(rng.randbytes(junk * 3 // 4))
+            assert not verdict(prose(size), encoded)
+            assert not verdict(encoded, prose(size))
+            assert not verdict(prose(size // 2 + 1_000), encoded, prose(size // 2))
+    contents = b"".join(b"Chapter %d %s %d\n" % (i, b"." * 60, 7 * i) for i in range(50))
+    assert verdict(prose(100_000), contents, prose(100_000))
+
+
 # URLs
 
 
