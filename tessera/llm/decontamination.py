@@ -7,29 +7,34 @@ at each word. Runs of ``window`` words or more, and items shorter than that
 which occur whole, are hits.
 
 The test items may be many: they are cut into parts of a bounded number of
-words, each with an automaton of its own. Executors fetch the parts as files
-and hold one at a time; the documents are read once.
+words, each with an automaton of its own, which a task builds and writes to the
+shared folder. Executors fetch the parts as files and hold one at a time; the
+documents are read once.
 """
 
 from __future__ import annotations
 
 import os
 import pickle
-import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.frames import read_through, unused_name
+from tessera.session import scratch_dir
 
 #: Words of an item that count as a leak.
 WINDOW = 10
 #: Words of test items per automaton; a word takes up to about a kilobyte.
 PART_WORDS = 200_000
+#: Bytes of an automaton per stored row.
+PIECE_BYTES = 1 << 22
 #: Share of leaked words above which a document is dropped whole.
 MAX_COVERAGE = 0.5
 
@@ -37,6 +42,8 @@ MAX_COVERAGE = 0.5
 _NORMAL = bytes(
     c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80 else c + 32 if 0x41 <= c <= 0x5A else 0x20 for c in range(256)
 )
+#: A normalised word, as a regular expression on the text.
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 def normal_words(text: bytes | None) -> list[bytes]:
@@ -137,30 +144,45 @@ class SuffixAutomaton:
         return spans, found
 
 
-def _automata(items: DataFrame, id_col: str, text_col: str, window: int, part_words: int) -> list[str]:
-    """Names of files, known to all executors, with one automaton each; without items, that of one empty automaton."""
+def _automata(items: DataFrame, id_col: str, text_col: str, window: int, part_words: int) -> list[tuple[str, str]]:
+    """(file, part) of each automaton, built by tasks of its own; executors know the files by name. None without words."""
     spark = items.sparkSession
-    folder = os.path.realpath(tempfile.mkdtemp(prefix="test-items-"))
-    files, part, size = [], [], 0
-
-    def close() -> None:
-        path = os.path.join(folder, f"test-items-{uuid.uuid4().hex}")
-        with open(path, "wb") as out:
-            pickle.dump(SuffixAutomaton(part, window), out)
+    total = items.select(F.sum(F.regexp_count(F.col(text_col).cast("string"), F.lit(_WORD)))).first()[0] or 0
+    # Tasks get three quarters of a part on average, so that few have to start a second one.
+    tasks = 1 + 4 * total // (3 * part_words)
+    dealt = items.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary")).repartition(tasks)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, size = [], 0
+        for batch in batches:
+            for name, text in zip(*(column.to_pylist() for column in batch.columns)):
+                words = normal_words(text)
+                part.append((name, words))
+                size += len(words)
+                if size >= part_words:
+                    yield from _stored(SuffixAutomaton(part, window))
+                    part, size = [], 0
+        if size:
+            yield from _stored(SuffixAutomaton(part, window))
+
+    folder = scratch_dir(spark, "test-items")
+    dealt.mapInArrow(build, "part string, piece binary").write.parquet(folder)
+    parts = spark.read.parquet(folder).select(F.input_file_name(), "part").distinct().collect()  # one row per automaton
+    for path in {path for path, _ in parts}:
         spark.sparkContext.addFile(path)
-        files.append(os.path.basename(path))
+    return sorted((os.path.basename(path), part) for path, part in parts)
+
+
+def _stored(automaton: SuffixAutomaton) -> Iterator[pa.RecordBatch]:
+    """Rows of a name for the automaton and a piece of it."""
+    part, data = uuid.uuid4().hex, pickle.dumps(automaton)
+    for at in range(0, len(data), PIECE_BYTES):
+        yield pa.RecordBatch.from_pydict({"part": [part], "piece": [data[at : at + PIECE_BYTES]]})
+
 
-    # The driver holds the items of one part of the input at a time.
-    for row in items.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary")).toLocalIterator():
-        words = normal_words(row[1])
-        part.append((row[0], words))
-        size += len(words)
-        if size >= part_words:
-            close()
-            part, size = [], 0
-    if size or not files:
-        close()
-    return files
+def _loaded(file: str, part: str) -> SuffixAutomaton:
+    rows = pq.read_table(SparkFiles.get(file), columns=["piece"], filters=[("part", "==", part)], partitioning=None)
+    return pickle.loads(b"".join(rows.column("piece").to_pylist()))
 
 
 def find_leaks(
@@ -179,22 +201,21 @@ def find_leaks(
     words and no leaks; items without words never match. Repeated items count
     once; an item without an id leaks but is not listed.
     """
-    files = _automata(items, item_id_col, item_text_col, window, part_words)
+    parts = _automata(items, item_id_col, item_text_col, window, part_words)
     kept = docs.drop("leak")
     kind = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
 
     @F.pandas_udf(kind)
     def leak(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        loaded: list = [None, None]
+        loaded: list = [None, SuffixAutomaton([], window)]
         for batch in read_through(texts):
             counts = [0] * len(batch)
             spans: list[list] = [[] for _ in counts]
             names: list[set] = [set() for _ in counts]
-            for file in files:
-                if loaded[0] != file:
+            for part in parts or [None]:
+                if loaded[0] != part:
                     loaded[:] = None, None
-                    with open(SparkFiles.get(file), "rb") as source:
-                        loaded[:] = file, pickle.load(source)
+                    loaded[:] = part, _loaded(*part)
                 # Words are split again for each part: those of a whole batch take ten times its size.
                 for i, text in enumerate(batch):
                     words = normal_words(text)

@@ -79,6 +79,18 @@ def test_leaks(spark, part_words):
         assert (row["leak"]["n_words"], spans, row["leak"]["items"]) == (n, hit, names)
 
 
+def test_tasks_build_the_automata(spark, monkeypatch):
+    def build_here(*_):
+        raise AssertionError("built on the driver")
+
+    monkeypatch.setattr(decontamination.SuffixAutomaton, "__init__", build_here)  # tasks import the class anew
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(20))) for i in range(60)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    assert 12 <= len(decontamination._automata(bench, "item_id", "text", 10, part_words=100)) <= 32
+    found = decontamination.find_leaks(frame(spark, items), bench, part_words=100).select("doc_id", "leak.items").collect()
+    assert {r["doc_id"]: r["items"] for r in found} == {i: [str(i)] for i, _ in items}
+
+
 def test_leaks_are_cut(spark):
     item = "One two three, four five six seven eight nine ten eleven"
     rows = [(1, f"Before this. {item}! After it all comes more text of mine, and so it goes on"), (2, item), (3, None), (4, "clean,  text\n"), (5, "")]
