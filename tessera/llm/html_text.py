@@ -11,6 +11,7 @@ nested lists, and table cells in aligned columns.
 from __future__ import annotations
 
 import html
+import math
 import re
 
 import pyarrow as pa
@@ -213,8 +214,10 @@ class Layout:
 
     def table(self, e: Element) -> None:
         rows: list[list[list[str]]] = []
+        blank: list[str] = []
 
         def collect(parent: Element) -> None:
+            taken: dict[int, float] = {}  # columns to the row where the cell from above that spans it ends
             for child in parent.children:
                 if isinstance(child, str):
                     self.text(child)
@@ -230,8 +233,13 @@ class Layout:
                         elif cell.tag not in _CELLS:
                             self.flow([cell])
                         elif not cell.hidden():
-                            cells.append(laid_out(cell.children))
-                            cells += [[] for _ in range(min(_whole_number(cell.attribute("colspan"), 1), 1000) - 1)]
+                            while taken.get(len(cells), 0) > len(rows):
+                                cells.append(blank)
+                            width = max(1, min(_whole_number(cell.attribute("colspan"), 1), 1000))
+                            height = _whole_number(cell.attribute("rowspan"), 1) or math.inf  # 0: to the end of the section
+                            if height > 1:
+                                taken |= {c: len(rows) + height for c in range(len(cells), len(cells) + width)}
+                            cells += [laid_out(cell.children)] + [blank] * (width - 1)
                     rows.append(cells)
                 else:
                     self.flow([child])

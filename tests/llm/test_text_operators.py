@@ -450,6 +450,8 @@ def test_merged_runs():
         ("<div>a</div>b<span> c </span> d", "a\nb c d"),
         ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol><li hidden>no</ul>", "- a\n- b\n  3. c\n  4. d"),
         ("<table><tr><th>Name<th>N<tr><td>long one<td>1<tr><td colspan=2>x</table>", "Name      N\nlong one  1\nx"),
+        ("<table><tr><th>A<th>B<th>C<tr><td rowspan=2>x<td>1<td>2<tr><td>3<td>4<tr><td>y<td>5<td>6</table>", "A  B  C\nx  1  2\n   3  4\ny  5  6"),
+        ("<table><tbody><tr><td>a<td rowspan=0 colspan=2>b<td>c<tr><td>d<td>e<tbody><tr><td>f<td>g</table>", "a  b    c\nd       e\nf  g"),
         ("a<div style='color:red; Display : none'>no</div><!-- no --><script>if (a<b) '</p>'</script>b", "ab"),
         ("<pre>  x\n   y</pre>", "  x\n   y"),
         ("a <b", "a"),
