@@ -32,7 +32,7 @@ SAMPLE_TEXTS = 2000
 MIN_SHARE = 2e-5
 SLOTS_PER_GRAM = 16
 PROBES = 2
-#: Characters that are worked on at once; n-grams across the edge of two pieces of a longer text are not counted.
+#: Characters that are worked on at once.
 PIECE = 1 << 18
 
 
@@ -46,7 +46,11 @@ def grams(texts: list[str | None], letters: np.ndarray) -> tuple[np.ndarray, np.
 
     Texts are lower-cased, and runs of other characters than letters become one space.
     """
-    block = [f" {(t or '').lower()} " for t in texts]
+    return _hashed([f" {(t or '').lower()} " for t in texts], letters)
+
+
+def _hashed(block: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``grams`` returns, for texts in lower case that have their spaces at both ends."""
     codes = np.frombuffer("".join(block).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     text = np.repeat(np.arange(len(block)), [len(t) for t in block])
     is_letter = letters[codes]
@@ -78,6 +82,37 @@ def pieces(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
         yield owners, block
 
 
+def grams_in_blocks(texts: list[str | None], letters: np.ndarray) -> Iterator[tuple[list[int], np.ndarray, np.ndarray, np.ndarray]]:
+    """For each block of ``pieces``: the place of each piece's text, and what ``grams`` returns.
+
+    N-grams across the edge of two pieces count with the second, so that a text
+    has the same ones in pieces as whole.
+    """
+    owner, upto, end = None, 0, ""
+    for owners, block in pieces(texts):
+        spaced = [f" {t.lower()} " for t in block]
+        # Only the first piece of a block can go on with a text, and only the last can break off.
+        if owners[0] == owner:
+            spaced[0] = end + spaced[0][1:]
+        upto = len(block[-1]) + (upto if owners[-1] == owner else 0)
+        owner = owners[-1]
+        if upto < len(texts[owner] or ""):
+            spaced[-1] = spaced[-1][:-1]
+            end = _end(spaced[-1])
+        yield owners, *_hashed(spaced, letters)
+
+
+def _end(text: str) -> str:
+    """The last ``GRAM - 1`` characters of a text, each run of other characters than letters as one space."""
+    end = ""
+    for c in reversed(text):
+        if c.isalpha() or end[:1] != " ":
+            end = (c if c.isalpha() else " ") + end
+        if len(end) == GRAM - 1:
+            break
+    return end
+
+
 @dataclass(frozen=True)
 class LanguageFilter:
     """Masks of the languages per slot, and each language's chance of a false hit."""
@@ -105,8 +140,7 @@ class LanguageFilter:
         hits = np.zeros((len(texts), len(self.languages)))
         total = np.zeros(len(texts), dtype=np.int64)
         lettered = np.zeros(len(texts), dtype=bool)
-        for owners, block in pieces(texts):
-            hashes, counts, has_letter = grams(block, letters)
+        for owners, hashes, counts, has_letter in grams_in_blocks(texts, letters):
             first_slots, *more = _slots(hashes, len(self.masks))
             found = self.masks[first_slots]
             for at in more:
@@ -153,8 +187,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
         for batch in read_through(batches):
             table = pa.Table.from_batches([batch]).to_pandas()
             for lang, texts in table.groupby("lang")["text"]:
-                for _, block in pieces(texts.tolist()):
-                    found, times = np.unique(grams(block, letters)[0], return_counts=True)
+                for _, hashes, *_ in grams_in_blocks(texts.tolist(), letters):
+                    found, times = np.unique(hashes, return_counts=True)
                     yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "gram": found.view(np.int64), "n": times})
 
     counted = sample.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

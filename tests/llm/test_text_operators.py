@@ -316,6 +316,19 @@ def test_long_texts_are_judged_in_pieces(monkeypatch):
     assert np.allclose(scores, whole[1], atol=0.1)
 
 
+def test_pieces_have_the_ngrams_of_the_whole_text(monkeypatch):
+    letters = language_id._letters()
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abÉ ,.1", k=n)) for n in (0, 3, 19, 20, 21, 22, 40, 41, 300, 7)] + ["ab" + "." * 70 + "cde", None, "." * 50, "x"]
+    whole = [Counter(language_id.grams([t], letters)[0].tolist()) for t in texts]
+    monkeypatch.setattr(language_id, "PIECE", 20)
+    found = [Counter() for _ in texts]
+    for owners, hashes, counts, _ in language_id.grams_in_blocks(texts, letters):
+        for i, some in zip(owners, np.split(hashes, np.cumsum(counts)[:-1])):
+            found[i].update(some.tolist())
+    assert found == whole
+
+
 def test_copies_of_a_text_are_learned_from_once(spark):
     rng = random.Random(3)
     words = {"aa": ["lorem", "ipsum", "dolor", "amet"], "bb": ["kvik", "brun", "rev", "hopper"]}
