@@ -17,18 +17,23 @@ from tessera.session import scratch_dir
 
 #: Least share of a text's n-grams that its language must have.
 LEAST_SCORE = 0.2
+#: Letters from which on a text has enough n-grams for its score to count.
+JUDGED_LETTERS = 20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drop documents without letters and those that hardly resemble any learned language.
 
     Languages are learned from the rows of ``docs`` that have one; without any
-    there is nothing to keep. Null and empty texts go.
+    there is nothing to keep. Null and empty texts go. Texts of a few letters
+    have too few n-grams to be judged and stay.
     """
     known = language_id.learn_languages(docs.filter(~held_out(F.col("doc_id"))))
     found = unused_name(docs, "found")
     judged = docs.withColumn(found, language_id.identify(known, F.col("text"), spark))
-    return judged.filter((F.col(f"{found}.lang") != language_id.UNDETERMINED) & (F.col(f"{found}.score") >= LEAST_SCORE)).drop(found)
+    short = F.regexp_count("text", F.lit(r"\p{L}")) < JUDGED_LETTERS
+    resembles = (F.col(f"{found}.score") >= LEAST_SCORE) | short
+    return judged.filter((F.col(f"{found}.lang") != language_id.UNDETERMINED) & resembles).drop(found)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -66,6 +67,14 @@ def test_documents_without_a_language_go(spark, corpus, table_dir):
     assert set(kept) == {r["doc_id"] for r in docs.select("doc_id").collect()} - set(corpus["no_letters"])
 
 
+def test_short_texts_with_a_letter_stay(spark, corpus, table_dir):
+    short = {501: "A.", 502: "1 x 2", 503: "Qqxz", 504: "7."}
+    unlike_any = {505: "qxzj vkqx " * 10}
+    docs = documents(spark, {**corpus["clean"], **short}.items()).union(documents(spark, unlike_any.items()).withColumn("lang", F.lit(None)))
+    kept = texts_after(spark, corpus_pipeline.keep_known_languages, docs, table_dir)
+    assert set(kept) == {*corpus["clean"], 501, 502, 503}
+
+
 def test_one_near_duplicate_stays(spark, corpus, table_dir):
     texts = {**corpus["clean"], **corpus["copies"]}
     assert texts_after(spark, corpus_pipeline.drop_near_duplicates, documents(spark, texts.items()), table_dir) == corpus["clean"]
