@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, html_text, language_id, packing, sharding, simhash, substring_dedup, url_filter, web_archive
+from tessera.llm import decontamination, html_text, language_id, licenses, packing, sharding, simhash, substring_dedup, url_filter, web_archive
 from tessera.llm.compression_quality import rate_compression
 from tessera.session import scratch_dir
 
@@ -19,6 +19,8 @@ from tessera.session import scratch_dir
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 #: What the names of unwanted hosts have: some words anywhere, those that are also parts of harmless ones only on their own.
 UNWANTED_NAMES = r"casino|gambling|jackpot|porn|viagra|(?<!\p{L})(?:ads|adult|bets?|betting|escorts?|pills?|poker|sex|spam|xxx)(?!\p{L})"
+#: Phrases that give a license, with its label.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 #: Start of the crawl; pages were fetched in order of their ids, one a second.
 CRAWL_START = "2024-01-01T00:00:00Z"
 SHARDS = 8
@@ -116,3 +118,25 @@ def document_shards(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per document: its shard of eight by a stable hash of its id, and its shard once there are nine."""
     placed = sharding.assign_shards(_table(spark, table_dir, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def license_labels(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per document: the licenses that its text states, by phrases alone and with whole license sentences.
+
+    ``score`` is 1 where a phrase stands, else the greatest share of a license sentence that one block of the text holds, or 0.
+    """
+    docs = _table(spark, table_dir, "documents").select("doc_id", "text")
+    found = licenses.find_licenses(docs, LICENSE_PHRASES)
+    starts = F.transform("license.phrases", lambda p: p["start"])
+    said = F.transform("license.phrases", lambda p: p["label"])
+    held = F.transform("license.blocks", lambda b: b["label"])
+    return found.select(
+        "doc_id",
+        "license.n_words",
+        F.size(starts).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(said)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(said, held)), ",").alias("labels"),
+        F.when(F.size(said) > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("license.blocks", lambda b: b["containment"])), F.lit(0.0))).alias("score"),
+    )
