@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, html_text, language_id, licenses, packing, sharding, simhash, substring_dedup, url_filter, web_archive
+from tessera.llm import decontamination, hard_negatives, html_text, language_id, licenses, packing, ranked_search, sharding, simhash, substring_dedup, url_filter, web_archive
 from tessera.llm.compression_quality import rate_compression
 from tessera.session import scratch_dir
 
@@ -140,3 +140,15 @@ def license_labels(spark: SparkSession, table_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(said, held)), ",").alias("labels"),
         F.when(F.size(said) > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("license.blocks", lambda b: b["containment"])), F.lit(0.0))).alias("score"),
     )
+
+
+def ranked_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 50 documents that match each test item best, by weighted terms."""
+    return ranked_search.rank_documents(_table(spark, table_dir, "documents"), _table(spark, table_dir, "benchmark"))
+
+
+def hard_negative_triples(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every fiftieth vector and its positives: the hardest negatives. Every seventh vector takes the next label first, as wrong labels do."""
+    vectors = _table(spark, table_dir, "embeddings").select("vec_id", "embedding", "label")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", label), "vec_id % 50 = 0")
