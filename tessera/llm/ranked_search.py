@@ -8,7 +8,8 @@ dot product of a query with that summary is an upper bound for all documents of
 the block: a block is skipped only if its bound is below the score of the k-th
 best document found so far. Results are therefore exact.
 
-An index is a table with one row per block. It covers the terms of a given set
+An index is a table with one row per block, and one per segment for the ids of
+its documents. It covers the terms of a given set
 of queries, as others cannot add to their scores.
 
 The score of a document is the sum over a query's terms, once each, of
@@ -32,16 +33,18 @@ from pyspark.sql import functions as F
 from tessera.llm.frames import read_through
 from tessera.session import scratch_dir
 
-#: Documents of a block, and of the shortest posting list that has summaries; shorter lists are always read.
-BLOCK, SHORT_LIST = 128, 32
+#: Documents of a block. Lists of fewer documents have no summaries and are always read.
+BLOCK = 256
 #: Postings of a segment.
-SEGMENT = 1 << 20
+SEGMENT = 1 << 19
 #: Words of the queries that are answered together.
 QUERY_WORDS = 1_000_000
 #: Bits of the sketch by which documents are ordered.
 SKETCH = 32
 
 _SPLIT = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
+#: What the row with a segment's ids has in place of a term.
+ID_ROW = -1
 VECTOR_SCHEMA = "id bigint, n bigint, terms array<int>, counts array<int>"
 INDEX_SCHEMA = (
     "segment bigint, term int, places array<int>, ids array<bigint>, impacts array<int>, summary_terms array<int>, summary array<int>"
@@ -115,7 +118,7 @@ def _summaries(vectors: np.ndarray, terms: np.ndarray, impacts: np.ndarray, bloc
         most = np.zeros(at_once * width, dtype=np.int32)
         np.maximum.at(most, np.repeat(block[a:b] - first, lengths) * width + terms[held], impacts[held])
         cells = np.flatnonzero(most)
-        yield first + cells // width, cells % width, most[cells]
+        yield (first + cells // width).astype(np.int32), (cells % width).astype(np.int32), most[cells]
 
 
 def blocked_lists(ids: np.ndarray, lengths: np.ndarray, terms: np.ndarray, impacts: np.ndarray, width: int, segment: int) -> pa.RecordBatch:
@@ -128,18 +131,21 @@ def blocked_lists(ids: np.ndarray, lengths: np.ndarray, terms: np.ndarray, impac
     run_lengths = np.diff(np.append(run_starts, len(of)))
     starts = np.flatnonzero((np.arange(len(of)) - np.repeat(run_starts, run_lengths)) % BLOCK == 0)
     sizes = np.diff(np.append(starts, len(of)))
-    long_list = np.repeat(run_lengths >= SHORT_LIST, run_lengths)
+    long_list = np.repeat(run_lengths >= BLOCK, run_lengths)
     summarised = np.flatnonzero(long_list[starts])
     block = np.repeat(np.arange(len(summarised)), sizes[summarised])
     parts = list(_summaries(vectors, terms, impacts, block, places[long_list], len(summarised), width))
-    owner, held, most = (np.concatenate([p[i] for p in parts]) if parts else np.empty(0, np.int64) for i in range(3))
+    owner, held, most = (np.concatenate([p[i] for p in parts]) if parts else np.empty(0, np.int32) for i in range(3))
     summary_sizes = np.zeros(len(starts), dtype=np.int64)
     summary_sizes[summarised] = np.bincount(owner, minlength=len(summarised))
+    # The last row has the ids.
+    sizes, summary_sizes, no_ids = np.append(sizes, 0), np.append(summary_sizes, 0), np.zeros(len(starts) + 1, np.int64)
+    no_ids[-1] = len(ids)
     columns = [
-        pa.array(np.full(len(starts), segment), pa.int64()),
-        pa.array(of[starts], pa.int32()),
+        pa.array(np.full(len(sizes), segment), pa.int64()),
+        pa.array(np.append(of[starts], ID_ROW), pa.int32()),
         _to_lists(places, sizes, pa.int32()),
-        _to_lists(ids[places], sizes, pa.int64()),
+        _to_lists(ids, no_ids, pa.int64()),
         _to_lists(impacts[order], sizes, pa.int32()),
         _to_lists(held, summary_sizes, pa.int32()),
         _to_lists(most, summary_sizes, pa.int32()),
@@ -201,8 +207,7 @@ class Segment:
         self.summary_terms, self.summary_sizes = _lists(blocks, "summary_terms")
         self.summary, _ = _lists(blocks, "summary")
         self.summary_starts = np.cumsum(self.summary_sizes) - self.summary_sizes
-        self.ids = np.zeros(self.places.max() + 1, dtype=np.int64)
-        self.ids[self.places] = _lists(blocks, "ids")[0]
+        self.ids, _ = _lists(blocks, "ids")
         # The vectors of the documents, from the lists that they stand in.
         order = np.argsort(self.places, kind="stable")
         self.vector_terms = np.repeat(self.terms, self.sizes)[order]

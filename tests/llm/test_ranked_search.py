@@ -51,7 +51,6 @@ def made_up(rng, n_docs):
 def test_best_documents_are_found(spark, monkeypatch, k):
     monkeypatch.setattr(ranked_search, "SEGMENT", 3000)
     monkeypatch.setattr(ranked_search, "BLOCK", 16)
-    monkeypatch.setattr(ranked_search, "SHORT_LIST", 4)
     rng = random.Random(3)
     docs = made_up(rng, 600)
     items = [(i, " ".join(t.split()[:25])) for i, t in docs[:12]] + [(900, "the END"), (901, "Ünder nowhere"), (902, None), (903, "nowhere"), (None, "a1"), (0, "b2 b3"), (0, "b2 b4")]
