@@ -4,8 +4,8 @@ A :class:`DelimitedFormat` names the parse options once (like a warehouse
 file format object) and turns them into ``DataFrameReader`` options. Reads
 are ordinary Spark file scans: files are split across tasks, compression is
 chosen by file suffix, and a header line is dropped at the start of each
-file. Formats whose values may hold record separators (quoted line breaks)
-need whole-file parsing and so scale by the number of files.
+file. Files whose values may hold record separators (quoted line breaks) are
+split as well; :mod:`tessera.sources.quoted` finds their records.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import shared_dir
+from tessera.sources.quoted import quoted_records
 from tessera.storage import AppendTable
 
 # A null marker that never occurs in text: with it, an unquoted empty field
@@ -57,6 +58,11 @@ class DelimitedFormat:
             opts["multiLine"] = "true"
         return opts
 
+    @property
+    def splits_by_quotes(self) -> bool:
+        """Whether only the quotes tell where a record ends."""
+        return self.values_span_records and bool(self.quote)
+
 
 def text_schema(columns: Sequence[str]) -> T.StructType:
     """All-text schema with the given column names."""
@@ -69,12 +75,36 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], fmt: Delimit
     Files with more than one header line are read through
     :func:`skip_leading_records`.
     """
+    if fmt.splits_by_quotes:
+        return parse_records(_records(spark, paths, fmt), fmt, schema)
     if fmt.header_lines > 1:
         return skip_leading_records(spark, paths, fmt, schema)
     reader = spark.read.options(**fmt.options()).schema(schema)
     return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
+def _records(spark: SparkSession, paths: str | Sequence[str], fmt: DelimitedFormat) -> DataFrame:
+    return quoted_records(spark, paths, fmt.sep, fmt.quote, fmt.record_sep, fmt.trim_space, fmt.header_lines)
+
+
+def parse_records(records: DataFrame, fmt: DelimitedFormat, schema: T.StructType, col: str = "record", keep: Sequence[str] = (), **options: str) -> DataFrame:
+    """The fields of records given as text, by position, after the columns to ``keep``."""
+    unused = ("header", "lineSep")
+    opts = {k: v for k, v in fmt.options().items() if k not in unused} | options
+    return records.select(*keep, F.from_csv(col, schema.simpleString(), opts).alias("_fields")).select(*keep, "_fields.*")
+
+
+def read_with_damage(spark: SparkSession, paths: str | Sequence[str], fmt: DelimitedFormat, columns: Sequence[str], damaged_col: str = "damaged_record") -> DataFrame:
+    """Quoted files as text columns and ``damaged_col``: the text of a record that does not have one field for each column.
+
+    The columns of a damaged record are NULL. Other records have NULL in ``damaged_col``, whatever stands next to them.
+    """
+    records = _records(spark, paths, fmt)
+    fields = parse_records(records, fmt, text_schema([*columns, "_corrupt"]), keep=["record"], columnNameOfCorruptRecord="_corrupt")
+    damaged = F.col("_corrupt").isNotNull()
+    return fields.select(*[F.when(~damaged, F.col(c)).alias(c) for c in columns], F.when(damaged, F.col("record")).alias(damaged_col))
+
+
 def peek_positional(spark: SparkSession, paths: str | Sequence[str], fmt: DelimitedFormat, n: int) -> DataFrame:
     """Fields 1..n of staged files as text columns c1..cn, without loading them.
 
@@ -135,10 +165,7 @@ def skip_leading_records(
     """
     lines = spark.read.option("lineSep", fmt.record_sep or "\n").text(paths if isinstance(paths, str) else list(paths))
     numbered = with_file_record_numbers(lines, "_file_name", "_record")
-    body = numbered.filter(F.col("_record") > fmt.header_lines)
-    opts = {k: v for k, v in fmt.options().items() if k in ("sep", "quote", "escape", "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace", "nullValue")}
-    parsed = body.select(F.from_csv("value", schema.simpleString(), opts).alias("r"))
-    return parsed.select("r.*")
+    return parse_records(numbered.filter(F.col("_record") > fmt.header_lines), fmt, schema, "value")
 
 
 # ---------------------------------------------------------------------------
@@ -199,8 +226,11 @@ def load_strict(
     A load writes only its own rows, as a batch that counts once it is whole:
     a failed load leaves the table as it was. Returns the table.
     """
-    opts = {**fmt.options(), "mode": "FAILFAST", "timestampNTZFormat": timestamp_format, "timestampFormat": timestamp_format}
-    incoming = spark.read.options(**opts).schema(schema).csv(paths if isinstance(paths, str) else list(paths))
+    typed = {"mode": "FAILFAST", "timestampNTZFormat": timestamp_format, "timestampFormat": timestamp_format}
+    if fmt.splits_by_quotes:
+        incoming = parse_records(_records(spark, paths, fmt), fmt, schema, **typed)
+    else:
+        incoming = spark.read.options(**{**fmt.options(), **typed}).schema(schema).csv(paths if isinstance(paths, str) else list(paths))
     table.write_batch(table.next_batch_id(), incoming)
     return table.read(schema)
 
@@ -220,8 +250,11 @@ def land_text_files(
     character.
     """
     schema = text_schema([*columns, "_corrupt"])
-    opts = {**fmt.options(), "columnNameOfCorruptRecord": "_corrupt"}
-    rows = spark.read.options(**opts).schema(schema).csv(paths if isinstance(paths, str) else list(paths))
+    if fmt.splits_by_quotes:
+        rows = parse_records(_records(spark, paths, fmt), fmt, schema, columnNameOfCorruptRecord="_corrupt")
+    else:
+        opts = {**fmt.options(), "columnNameOfCorruptRecord": "_corrupt"}
+        rows = spark.read.options(**opts).schema(schema).csv(paths if isinstance(paths, str) else list(paths))
     batch_id = staging.next_batch_id()
     staging.write_batch(batch_id, rows.select(*columns, F.col("_corrupt").isNotNull().alias("_malformed")))
     landed = spark.read.parquet(f"{staging.path}/batch={batch_id}")
