@@ -107,9 +107,9 @@ def term_vectors(docs: DataFrame, vocabulary: list[bytes], id_col: str, text_col
 def _summaries(vectors: np.ndarray, terms: np.ndarray, impacts: np.ndarray, block: np.ndarray, places: np.ndarray, n_blocks: int, width: int):
     """(block, term, greatest impact) over the vectors of each block's documents; ``vectors`` has where each document's terms start.
 
-    ``block`` ascends and has a block for each of ``places``. Blocks are taken a few at a time.
+    ``block`` ascends and has a block for each of ``places``. Blocks are taken a few at a time, which bounds the memory.
     """
-    at_once = max(1, (1 << 21) // width)
+    at_once = max(1, min((1 << 21) // width, (1 << 20) * n_blocks // int((vectors[places + 1] - vectors[places]).sum() + 1)))
     for first in range(0, n_blocks, at_once):
         a, b = np.searchsorted(block, [first, first + at_once])
         docs = places[a:b]
