@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_post_date
-from tessera.sources.documents import array_length, flatten, integer_at, parse_document, text_at
+from tessera.sources.documents import allow_repeated_names, array_length, flatten, integer_at, parse_document, text_at
 
 
 def _posts(spark: SparkSession, table_dir: str) -> DataFrame:
     raw = spark.read.parquet(f"{table_dir.rstrip('/')}/post_docs.parquet")
+    allow_repeated_names(spark)
     return raw.select(parse_document("raw_status").alias("doc"))
 
 

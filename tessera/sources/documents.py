@@ -8,10 +8,11 @@ on a type mismatch. Everything stays in JVM expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.sources.json_arrays import array_elements
+from tessera.sources.json_arrays import read_array_file_elements
+from tessera.storage import AppendTable
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -66,21 +67,20 @@ def flatten(df: DataFrame, doc: Column | str, json_path: str, element: str = "el
     return df.select("*", F.posexplode(arr).alias(index, element))
 
 
-def read_array_texts(spark, paths) -> DataFrame:
-    """JSON files that hold one array each: one row per element, as :func:`array_elements` gives them."""
-    whole = spark.read.text(paths, wholetext=True)
-    return array_elements(whole.select(F.col("_metadata.file_path").alias("file_name"), "value"), "file_name", "value")
+def allow_repeated_names(spark: SparkSession) -> None:
+    """From now on, of a member named twice in one object the last one counts; otherwise the whole document would be NULL."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def read_json_documents(spark, paths, strip_outer_array: bool = False) -> DataFrame:
     """JSON files as one variant column ``doc``: one row per document, or per
     element of each file's outer array when ``strip_outer_array`` is set.
 
-    A file holding one outer array cannot be split, so such input scales by
-    the number of files; JSON Lines files split freely.
+    Large files are split either way. An element that is not JSON fails the read.
     """
+    allow_repeated_names(spark)
     if strip_outer_array:
-        return read_array_texts(spark, paths).select(F.parse_json("raw_log").alias("doc"))
+        return read_array_file_elements(spark, paths).select(F.parse_json("document").alias("doc"))
     return spark.read.option("singleVariantColumn", "doc").json(paths)
 
 
@@ -101,7 +101,14 @@ def load_json(spark, paths, table, strip_outer_array: bool = False) -> DataFrame
     return table.read()
 
 
-def load_array_texts(spark, paths, table, name: str = "document") -> DataFrame:
-    """Append the elements of JSON array files to a one-column table, each as its JSON text."""
-    table.write_batch(table.next_batch_id(), read_array_texts(spark, paths).select(F.col("raw_log").alias(name)))
+def load_array_texts(spark: SparkSession, paths, table: AppendTable, name: str = "document") -> DataFrame:
+    """Append the elements of JSON array files to a one-column table, each with the text it was written with.
+
+    What is not JSON goes to a table of its own, ``<path>_damaged``, with the name of its file, and keeps nothing else from loading.
+    """
+    damaged = AppendTable(spark, f"{table.path}_damaged")
+    batch_id = max(table.next_batch_id(), damaged.next_batch_id())
+    found = read_array_file_elements(spark, paths)
+    damaged.write_batch(batch_id, found.filter("NOT is_json").select("file_name", "document"))
+    table.write_batch(batch_id, found.filter("is_json").select(F.col("document").alias(name)))
     return table.read()

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables, or read files in pieces of any size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import decimal
 import glob
 import math
 import os
+from contextlib import contextmanager
 
 import duckdb
 
@@ -59,3 +60,17 @@ def assert_same_rows(spark_df, table_dir: str, sql: str, check_columns: bool = T
     assert len(a) == len(e), f"row counts differ: spark {len(a)} vs duckdb {len(e)}"
     for x, y in zip(a, e):
         assert x == y, f"first differing row:\n spark  {x}\n duckdb {y}"
+
+
+@contextmanager
+def pieces_of(spark, size):
+    """Files are cut into pieces of ``size`` bytes."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = {n: spark.conf.get(n) for n in names}
+    for n in names:
+        spark.conf.set(n, str(size))
+    try:
+        yield
+    finally:
+        for n, value in before.items():
+            spark.conf.set(n, value)

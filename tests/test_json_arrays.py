@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import random
+
+import pytest
+from compare import pieces_of
 
 from tessera.plans.game_logs import log_elements, log_member_profile, shape_events
-from tessera.sources.documents import read_json_documents, text_at
-from tessera.sources.json_arrays import elements
+from tessera.sources.documents import load_array_texts, read_json_documents, text_at
+from tessera.sources.json_arrays import _is_deep_json, elements, read_array_file_elements
 from tessera.storage import AppendTable
 from tessera.streaming.folder_load import load_folder
 
@@ -20,7 +24,9 @@ def test_numbers_repeats_and_odd_bodies(spark):
     }
     files = spark.createDataFrame(list(bodies.items()), "file_name string, body string")
     found = log_elements(files).orderBy("element_index").collect()
-    assert [r["raw_log"] for r in found] == ['{"agent":1.50,"user_event":12345678901234567890,"x":{"n":0.10}}', "null", "[1]", '"t?"']
+    first = '{"agent": 1.50, "user_event": 1e3, "user_event": 12345678901234567890, "x": {"n": 0.10}}'
+    assert [r["raw_log"] for r in found] == [first, "null", "[1]", '"t\\ud800"']
+    assert found[0]["members"]["x"].asDict() == {"type": "object", "text": '{"n": 0.10}'}
     events = shape_events(log_elements(files)).collect()
     assert [(r["agent"], r["user_event"], r["user_login"]) for r in events] == [("1.50", "12345678901234567890", None)]
 
@@ -34,7 +40,48 @@ def test_large_array_is_read_whole(spark, tmp_path):
 
 
 def test_elements_of_text():
-    assert elements(' [1, "a"] \n') == ["1", "a"] and elements("[1] x") is None and elements("") is None
+    assert elements(' [1, "a"] \n') == ["1", '"a"'] and elements("[1] x") is None and elements("") is None
+    assert elements("[]") == [] and elements('["a\\\\", "b\\",", {"c,": [1, 2]}]') == ['"a\\\\"', '"b\\","', '{"c,": [1, 2]}']
+
+
+@pytest.mark.parametrize("depth", [1500, 200_000])
+def test_no_nesting_is_too_deep(spark, depth):
+    deep = '{"agent": ' + "[" * depth + "]" * depth + ', "user_event": "u"}'
+    files = spark.createDataFrame([("a", f"[1, {deep}, 2]"), ("b", f"[{deep[:-2]}]")], "file_name string, body string")
+    assert sorted(r["raw_log"] for r in log_elements(files).collect()) == sorted(["1", deep, "2"])
+    assert [(r["agent"], r["user_event"]) for r in shape_events(log_elements(files)).collect()] == [("[" * depth + "]" * depth, "u")]
+
+
+def test_deep_json_is_told_from_other_text():
+    rng = random.Random(1)
+    for _ in range(20_000):
+        text = "".join(rng.choice(['{"a":', "{", "}", "[", "]", ",", '"a"', ":", "1", "-0.5e3", "01", "null", " ", '"\\u00e9"']) for _ in range(rng.randrange(1, 9)))
+        try:
+            json.loads(text)
+            valid = True
+        except ValueError:
+            valid = False
+        assert _is_deep_json(text) == valid, text
+
+
+@pytest.mark.parametrize("size", [30, 700, 1 << 27])
+def test_array_files_have_the_same_elements_in_any_pieces(spark, tmp_path, size):
+    rng = random.Random(4)
+    odd = ["{}", "[]", "null", '"a, b] \\" c"', '{"a": [1, {"b": "},"}], "a": 2}', '"\\\\"', "-1.50", '{"t": "' + "x, " * 200 + '"}', "[[1, 2], [3]]", '"ü"']
+    arrays = {f"{i}.json": [rng.choice(odd) for _ in range(n)] for i, n in enumerate([0, 1, 2, 300])}
+    for name, group in arrays.items():
+        (tmp_path / name).write_text(rng.choice(["[", " \n[ "]) + " ,\n ".join(group) + rng.choice(["]", " ] \n"]))
+    (tmp_path / "object.json").write_text('{"a": 1, "b": [1, 2]}')
+    (tmp_path / "damaged.json").write_text("[1, {'a': 3}, {\"a\": 4} junk, 5]")
+    (tmp_path / "empty.json").write_text("")
+    with pieces_of(spark, size):
+        table = AppendTable(spark, str(tmp_path / "table"))
+        loaded = load_array_texts(spark, f"{tmp_path}/*.json", table)
+        assert sorted(r[0] for r in loaded.collect()) == sorted([e for g in arrays.values() for e in g] + ["1", "5"])
+        damaged = AppendTable(spark, f"{table.path}_damaged").read()
+        assert sorted(r["document"] for r in damaged.collect()) == ['{"a": 4} junk', "{'a': 3}"]
+        ordered = read_array_file_elements(spark, f"{tmp_path}/3.json").orderBy("block", "place")
+        assert [r["document"] for r in ordered.collect()] == arrays["3.json"]
 
 
 def test_member_profile_counts_objects(spark, data_root):

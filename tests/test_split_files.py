@@ -6,9 +6,9 @@ import csv
 import gzip
 import io
 import random
-from contextlib import contextmanager
 
 import pytest
+from compare import pieces_of
 
 from tessera.sources.delimited import DelimitedFormat, read_delimited, read_with_damage, text_schema
 from tessera.sources.quoted import Quotes, quoted_records
@@ -16,20 +16,6 @@ from tessera.sources.quoted import Quotes, quoted_records
 QUOTED = DelimitedFormat(sep=",", quote='"', empty_is_null=False, values_span_records=True)
 
 
-@contextmanager
-def pieces_of(spark, size):
-    """Files are cut into pieces of ``size`` bytes."""
-    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
-    before = {n: spark.conf.get(n) for n in names}
-    for n in names:
-        spark.conf.set(n, str(size))
-    try:
-        yield
-    finally:
-        for n, value in before.items():
-            spark.conf.set(n, value)
-
-
 def open_by_hand(line, opened):
     """One character at a time."""
     state, i = "value" if opened else "start", 0
