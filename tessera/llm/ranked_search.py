@@ -34,9 +34,9 @@ from tessera.llm.frames import read_through
 from tessera.session import scratch_dir
 
 #: Documents of a block. Lists of fewer documents have no summaries and are always read.
-BLOCK = 256
+BLOCK = 512
 #: Postings of a segment.
-SEGMENT = 1 << 19
+SEGMENT = 1 << 18
 #: Words of the queries that are answered together.
 QUERY_WORDS = 1_000_000
 #: Bits of the sketch by which documents are ordered.
