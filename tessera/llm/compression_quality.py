@@ -6,12 +6,18 @@ each chunk of fixed size, must lie in a band that depends on the length: short
 texts compress less, because there is less to repeat. A single chunk above its
 band rejects a text of any length, since prose never compresses that badly. A
 long text may have a few chunks below theirs, such as a table of contents.
+
+UTF-8 spends two or three bytes on a letter of most alphabets but the Latin one,
+which would make the same prose look repetitive. Texts in other scripts are
+therefore measured in a form with one byte a letter, and two where a script has
+thousands of characters.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -36,6 +42,23 @@ MAX_REPEATED_PERCENT = 50
 
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION = bytes(range(0x80, 0xC0))
+#: First bytes of letters beyond the Latin alphabets; 0xE2 is left out, as it begins dashes and quotes.
+_OTHER_SCRIPTS = bytes({*range(0xCD, 0xF5)} - {0xE2})
+#: From here on scripts have more characters than a byte can tell apart.
+_LARGE_SCRIPTS = 0x2E80
+
+
+def by_letter(text: bytes) -> bytes:
+    """A UTF-8 text as it is, or with one or two bytes a character if more than a tenth of its bytes begin letters of other scripts."""
+    if 10 * (len(text) - len(text.translate(None, _OTHER_SCRIPTS))) <= len(text):
+        return text
+    codes = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), "<u4")
+    pairs = np.stack([codes >> 8 & 0xFF, codes & 0xFF], axis=1).astype(np.uint8)
+    small = codes < _LARGE_SCRIPTS
+    pairs[small, 1] = np.where(codes < 0x80, codes, codes & 0x7F | 0x80)[small]
+    wanted = np.ones(pairs.shape, dtype=bool)
+    wanted[small, 0] = False
+    return pairs[wanted].tobytes()
 
 
 def band_side(size: int, compressed: int, bands=BANDS) -> int:
@@ -70,6 +93,8 @@ def measure(text: bytes, compress, bands=BANDS) -> tuple:
     n = len(words)
     repeated = repeated_words(words)
     base_failed = n < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * n
+    n_symbols, dup_lines, word_chars = len(text) - len(text.translate(None, _SYMBOLS)), repeated_lines(text), len(b"".join(words).translate(None, _CONTINUATION))
+    text = by_letter(text)
     size = len(text)
     packed = len(compress(text)) if size else 0
     chunks = [text[i : i + CHUNK_BYTES] for i in range(0, size, CHUNK_BYTES)]
@@ -80,9 +105,9 @@ def measure(text: bytes, compress, bands=BANDS) -> tuple:
     kept = not base_failed and band_side(size, packed, bands) == 0 and chunks_pass
     return (
         n,
-        len(b"".join(words).translate(None, _CONTINUATION)),
-        size - len(text.translate(None, _SYMBOLS)),
-        repeated_lines(text),
+        word_chars,
+        n_symbols,
+        dup_lines,
         repeated,
         packed / size if size else None,
         len(sides) - sides.count(0),

@@ -233,6 +233,25 @@ def test_long_texts_that_are_partly_encoded_are_rejected():
     assert verdict(prose(100_000), contents, prose(100_000))
 
 
+def test_prose_is_judged_alike_in_all_alphabets():
+    import zstandard
+
+    compress = zstandard.ZstdCompressor(level=3).compress
+    rng = random.Random(6)
+    words = ["".join(rng.choices("etaoinshrdlucmfwypvbgk", range(22, 0, -1), k=rng.randint(2, 9))) for _ in range(3000)]
+    latin = "abcdefghijklmnopqrstuvwxyz"
+    alphabets = {first: str.maketrans(latin, "".join(chr(ord(first) + i) for i in range(26))) for first in "\u03b1\u0430\u05d0\u0915\u0e01"}
+    for size in (80, 400, 3000, 30_000):
+        prose = " ".join(rng.choices(words, [1 / (i + 5) for i in range(3000)], k=size))
+        # Random bytes, made up for the test, as an embedded file would look.
+        encoded = base64.b64encode(rng.randbytes(6000)).decode()
+        for alphabet in (str.maketrans({}), *alphabets.values()):
+            text = prose.translate(alphabet)
+            assert compression_quality.measure(text.encode(), compress)[-1]
+            assert not compression_quality.measure(f"{text} {encoded}".encode(), compress)[-1]
+            assert not compression_quality.measure(" ".join(f"{w} {i}" for i, w in enumerate(text.split()[:5] * 200)).encode(), compress)[-1]
+
+
 # URLs
 
 
@@ -479,6 +498,21 @@ def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize("depth", [5, 119, 120, 500])
+def test_hidden_text_stays_hidden_at_any_depth(depth):
+    inner = "<div hidden><div>x</div><p>secret</div><span>shown</span>"
+    assert html_text.visible_text("<div>" * depth + inner + "</div>" * depth + "<p>end") == "shown\n\nend"
+
+
+def test_text_of_tables_grows_with_the_page():
+    wide = "<table><tr><td>" + "x" * 50_000 + "<td>a</tr>" + "<tr><td>b<td>c</tr>" * 1000 + "</table>"
+    spans = "<table>" + "<tr><td colspan=1000>b<td>c</tr>" * 1000 + "<tr>" + "<td>y" * 1001 + "</table>"
+    for page in (wide, spans):
+        text = html_text.visible_text(page)
+        assert len(text) < 10 * len(page) and text.count("b  c") == 1000
+    assert html_text.visible_text("<table><tr><td>long cell<td>a<tr><td>b<td>c</table>") == "long cell  a\nb          c"
+
+
 def test_pages_with_other_columns(spark):
     pages = spark.createDataFrame([(1, "<p>a", "t"), (1, "<p>a", "t"), (None, None, None)], "page_id long, html string, text string")
     assert sorted_rows(html_text.extract_text(pages)) == [(1, "a"), (1, "a"), (None, None)]
