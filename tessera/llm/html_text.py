@@ -49,15 +49,18 @@ _ENDS = {
 _ENDS |= {t: (frozenset("thead tbody tfoot caption colgroup".split()), frozenset(["table"])) for t in ("thead", "tbody", "tfoot")}
 _SCOPE = frozenset("table td th caption button object template html".split())
 _IN_HEAD = frozenset("head meta link title style script base noscript template html".split())
-#: Elements nested deeper become siblings, as in browsers.
+#: Elements nested deeper become siblings, as in browsers. What is hidden stays so at any depth.
 MAX_DEPTH = 120
+#: A table is not aligned if that takes more than this many times the length of its text.
+MAX_PADDING = 8
 
 
 class Element:
-    __slots__ = ("attributes", "children", "tag")
+    __slots__ = ("attributes", "children", "deeper", "tag")
 
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.attributes, self.children = tag, attributes, []
+        self.deeper: list[str] = []  # tags of open elements that are nested too deeply to hold anything
 
     def attribute(self, name: str) -> str | None:
         if name not in self.attributes.lower():
@@ -103,6 +106,8 @@ def parse(page: str) -> Element:
         if closing:
             if tag == "br":
                 stack[-1].children.append(Element("br"))
+            elif tag in (deeper := stack[-1].deeper):
+                del deeper[len(deeper) - 1 - deeper[::-1].index(tag) :]
             elif tag not in ("html", "body"):
                 close(frozenset([tag]), frozenset() if tag in _SCOPE else _SCOPE)
             continue
@@ -131,8 +136,11 @@ def parse(page: str) -> Element:
             if tag not in HIDDEN:
                 element.children.append(html.unescape(content) if tag == "textarea" else content)
             at = end.end() if end else len(page)
-        elif tag not in VOID and len(stack) < MAX_DEPTH:
-            stack.append(element)
+        elif tag not in VOID:
+            if len(stack) < MAX_DEPTH or element.hidden():
+                stack.append(element)
+            else:
+                stack[-1].deeper.append(tag)
     add_text(page[at:])
     return root
 
@@ -248,10 +256,14 @@ class Layout:
         self.end_line()
         columns = max(map(len, rows), default=0)
         widths = [max((len(line) for row in rows if c < len(row) for line in row[c]), default=0) for c in range(columns)]
-        for row in rows:
-            for i in range(max(map(len, row), default=0)):
-                line = "  ".join((cell[i] if i < len(cell) else "").ljust(w) for cell, w in zip(row, widths))
-                self.add([line.rstrip(" ")])
+        heights = [max(map(len, row), default=0) for row in rows]
+        padded = sum(height * sum(w + 2 for w in widths[: len(row)]) for row, height in zip(rows, heights))
+        length = sum(len(line) + 2 for row in rows for cell in row for line in cell)
+        aligned = padded <= MAX_PADDING * length + 1000
+        for row, height in zip(rows, heights):
+            for i in range(height):
+                line = [cell[i] if i < len(cell) else "" for cell in row]
+                self.add(["  ".join(map(str.ljust, line, widths) if aligned else filter(None, line)).rstrip(" ")])
 
 
 def _whole_number(text: str | None, otherwise: int) -> int:
