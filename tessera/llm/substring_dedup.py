@@ -7,10 +7,12 @@ it is shifted, holds one whole block. The blocks are indexed, every rolling
 run of the same length is looked up in that index, and the hits are extended
 to whole windows; overlapping windows join into maximal exact repeats.
 
-How the work is dealt out: documents are spread over groups by a hash. Groups
-exchange packed arrays of hashes, dealt by hash value, and never texts or
-pairs of documents; a passage that very many documents share costs one entry
-per group. The three passes over the documents read the same shuffle.
+How the work is dealt out: documents are spread by a hash over groups of a few
+megabytes each, so that a task holds little at once however large the corpus is.
+Groups exchange packed arrays of hashes, which are dealt to places by hash value,
+and never texts or pairs of documents; a passage that very many documents share
+costs one entry per group. The three passes over the documents read the same
+shuffle.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from tessera.llm.frames import unused_name
 
 #: Word run that counts as a repeated passage.
 WINDOW = 13
+#: Bytes of text in a group, about; a longer text is a group's own.
+GROUP_BYTES = 1 << 22
 _NO_ID = 2**63 - 1
 
 
@@ -48,7 +52,9 @@ def drop_repeated_passages(
     rows without an id count as later than all others.
     """
     spark = docs.sparkSession
-    n_groups = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_places = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_bytes = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    n_groups = max(n_places, int(n_bytes) // GROUP_BYTES)
     kept = docs.drop(words_col, removed_col)
     group, key = unused_name(kept, "group"), unused_name(kept, "key")
     with_key = kept.withColumn(key, F.coalesce(F.col(id_col).cast("bigint"), F.lit(_NO_ID)))
@@ -61,6 +67,7 @@ def drop_repeated_passages(
 
     def packed(names: tuple[str, str], sender: int, places: np.ndarray, *columns: np.ndarray) -> pa.Table:
         """One row per receiving place, each column's values as one binary."""
+        pa.default_memory_pool().release_unused()  # what earlier groups took
         order = np.argsort(places, kind="stable")
         to, first = np.unique(places[order], return_index=True)
         cut = [[part.tobytes() for part in np.split(c[order], first[1:])] if len(to) else [] for c in columns]
@@ -75,7 +82,7 @@ def drop_repeated_passages(
         return ((hashes >> np.uint64(33)) << np.uint64(1)).astype(np.uint32)
 
     def places(hashes: np.ndarray) -> np.ndarray:
-        return ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(n_groups)).astype(np.int32)
+        return ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(n_places)).astype(np.int32)
 
     def within(counts: np.ndarray) -> np.ndarray:
         """Place of each word in its own text."""
@@ -150,6 +157,7 @@ def drop_repeated_passages(
         return packed(("g", "sender"), keys[0].as_py(), senders[late], found[late])
 
     def cut(keys: tuple, table: pa.Table, earlier: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         data = texts(table)
         hashes, counts = word_hashes(data)
         gone = np.zeros(len(hashes), dtype=bool)
