@@ -48,7 +48,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """Write one record per row of ``pages`` under ``path``; a null page has an empty payload.
 
     Of equal payloads of at least ``REVISIT_BYTES`` bytes, the capture with the
-    largest id is the response. Rows that share that id are all responses.
+    largest id is the response. Rows that share that id are all responses, and
+    so are all captures if none has an id.
     ``time_col`` is a timestamp. Other columns are not stored.
     """
     payload = F.coalesce(html_col, F.lit(""))
@@ -65,7 +66,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     first = stored.agg(F.count("*").alias("captures"), F.max(F.struct("number", "id", "uri", "date")).alias("first")).filter("captures > 1")
     known = rows.join(first.select("digest", "first"), "digest", "left")
     revisit = (F.col("bytes") >= REVISIT_BYTES) & (F.col("first.number") != F.col("number"))
-    revisit = F.coalesce(revisit, F.col("first").isNotNull() & F.col("number").isNull())
+    revisit = F.coalesce(revisit, F.col("first.number").isNotNull() & F.col("number").isNull())
 
     def named(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value)
