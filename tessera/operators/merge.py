@@ -152,7 +152,8 @@ class KeyedTable:
         self.batches.write_batch(batch_id, added.withColumn("_merge", F.lit(batch_id).cast("bigint")))
         return self.read()
 
-    def compact(self) -> None:
-        """Store the winners so far; later reads take them in place of all batches up to now."""
-        if ids := self.batches.batch_ids():
+    def compact(self, least: int = 1) -> None:
+        """Store the winners so far, if there are ``least`` new batches; later reads take them in place of all batches up to now."""
+        ids, stored = self.batches.batch_ids(), self.compacted.batch_ids()
+        if len([i for i in ids if not stored or i > stored[-1]]) >= least:
             self.compacted.write_batch(ids[-1], self._winners())

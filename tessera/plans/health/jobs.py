@@ -16,7 +16,7 @@ from tessera.operators.checks import expect, fingerprint, one_row_join, repeated
 from tessera.operators.dedup import latest_by_key
 from tessera.operators.history import replay_snapshots, snapshot
 from tessera.operators.merge import KeyedTable
-from tessera.plans.health import gold, measures, silver
+from tessera.plans.health import gold, measures, silver, summaries
 from tessera.plans.health.bronze import BRONZE_SPECS, DATE, MONEY, PARSERS, TEXT, TIMESTAMP, WHOLE
 from tessera.plans.health.models import (
     PATIENT_HISTORY_COLUMNS,
@@ -262,6 +262,12 @@ def sliced_measures(spark: SparkSession, raw_dir: str) -> DataFrame:
     return measures.sliced_measures(m.fact, m.dim_date, m.dim_payors, SLICE_YEAR, SLICE_MONTH, SLICE_PAYORS)
 
 
+def dashboard_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The headline measures under every choice of month, payor and encounter class, from stored summaries."""
+    rows = summaries.summarise_encounters(_models(spark, raw_dir).silver_encounters)
+    return summaries.dashboard_cube(_replace(spark, "encounter_summaries", rows))
+
+
 def approx_patients_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate distinct patients per month of encounter start."""
     return measures.approx_patients_by_month(_models(spark, raw_dir).silver_encounters)

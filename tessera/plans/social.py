@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_post_date
-from tessera.sources.documents import allow_repeated_names, array_length, flatten, integer_at, parse_document, text_at
+from tessera.sources.documents import allow_repeated_names, array_at, array_length, flatten, integer_at, parse_document, text_at
 
 
 def _posts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -45,6 +45,24 @@ def post_urls(spark: SparkSession, table_dir: str) -> DataFrame:
     return urls(_posts(spark, table_dir))
 
 
+def hashtag_trends(posts: DataFrame) -> DataFrame:
+    """Per month and hashtag: how many posts carry it, its rank in the month and its posts in the month before.
+
+    Letters count in lower case. A hashtag counts once a post; posts without a date don't count.
+    """
+    tags = F.transform(array_at("doc", "$.entities.hashtags"), lambda tag: F.lower(text_at(tag, "$.text")))
+    month = F.trunc(parse_post_date(text_at("doc", "$.created_at")), "month")
+    used = posts.select(month.alias("month"), F.explode(F.array_distinct(tags)).alias("hashtag")).filter("month IS NOT NULL AND hashtag IS NOT NULL")
+    counts = used.groupBy("month", "hashtag").agg(F.count("*").alias("posts"))
+    # Ranks follow from how many hashtags have each number of posts, which is a short list even in a busy month.
+    more = Window.partitionBy("month").orderBy(F.desc("posts")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.groupBy("month", "posts").agg(F.count("*").alias("tags"))
+    ranks = ranks.select("month", "posts", (1 + F.coalesce(F.sum("tags").over(more), F.lit(0))).alias("rank"))
+    before = counts.select(F.add_months("month", 1).alias("month"), "hashtag", F.col("posts").alias("before"))
+    joined = counts.join(ranks, ["month", "posts"]).join(before, ["month", "hashtag"], "left")
+    return joined.select("month", "hashtag", "posts", "rank", F.coalesce("before", F.lit(0)).alias("previous_posts"))
+
+
 def posts_by_date(spark: SparkSession, table_dir: str) -> DataFrame:
     """Posts with a first hashtag, their creation date and that tag, sorted by date."""
     posts = _posts(spark, table_dir)

@@ -263,6 +263,19 @@ def land_text_files(
     )
 
 
+def load_with_quarantine(
+    spark: SparkSession, table: AppendTable, paths: str | Sequence[str], fmt: DelimitedFormat, columns: Sequence[str], damaged_col: str = "damaged_record"
+) -> DataFrame:
+    """Append quoted files of any size to an all-text table, damaged records set aside; returns the table.
+
+    See :func:`read_with_damage`. The files are parsed once. Damaged records are
+    stored in folders of their own: a filter on ``is_damaged`` reads one kind only.
+    """
+    rows = read_with_damage(spark, paths, fmt, columns, damaged_col)
+    table.write_batch(table.next_batch_id(), rows.withColumn("is_damaged", F.col(damaged_col).isNotNull()), partition_by=["is_damaged"])
+    return table.read()
+
+
 def read_value_list(spark: SparkSession, path: str, name: str, record_sep: str = ";") -> DataFrame:
     """Text files that list values, one record up to each ``record_sep``.
 

@@ -9,7 +9,8 @@ same next version again from the same inputs, which makes restarts safe.
 
 Append-only tables (loaded files, micro-batches) are folders of batches,
 ``<root>/<name>/batch=<id>``, each written with overwrite so a retried batch
-replaces its own earlier attempt and never doubles rows.
+replaces its own earlier attempt and never doubles rows. Each batch of another
+writer, such as a stream, gets an id of the table's own.
 
 Only one writer per table is assumed; there are no transactions.
 """
@@ -17,6 +18,7 @@ Only one writer per table is assumed; there are no transactions.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,12 +120,24 @@ class AppendTable:
                 ids.append(int(match.group(1)))
         return sorted(ids)
 
-    def next_batch_id(self) -> int:
-        ids = self.batch_ids()
-        return ids[-1] + 1 if ids else 0
+    def _sources(self) -> dict[str, int]:
+        """The batch ids that were given to sources; see :meth:`id_for`."""
+        names = (child.rpartition("=") for child in list_children(self.spark, f"{self.path}/_sources"))
+        return {source: int(batch_id) for source, _, batch_id in names}
 
-    def write_batch(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+    def next_batch_id(self) -> int:
+        return max([-1, *self.batch_ids(), *self._sources().values()]) + 1
+
+    def id_for(self, source: str) -> int:
+        """The batch id of ``source``, such as one micro-batch of a stream: a new one at first, later the same again."""
+        known = self._sources()
+        if source not in known:
+            known[source] = self.next_batch_id()
+            write_text_file(self.spark, f"{self.path}/_sources/{source}={known[source]}", "")
+        return known[source]
+
+    def write_batch(self, batch_id: int, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/batch={batch_id}")
 
     def read(self, schema=None, only: list[int] | None = None) -> DataFrame | None:
         """All committed batches (or ``only`` some), or ``None`` while there is none."""

@@ -7,8 +7,9 @@ coverage). Because "keep the winner" is associative and commutative, the
 final table does not depend on how the stream is split into batches or in
 which order they arrive, and replaying a batch after a restart changes
 nothing. Progress is kept in the stream's checkpoint folder. A micro-batch
-writes only its own rows, under the stream's batch id: one that stopped midway
-is invisible, and its replay takes its place.
+writes only its own rows, as a batch of its own: one that stopped midway is
+invisible, and its replay takes its place. After many batches the winners so far
+are stored together, so that reads stay cheap.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from tessera.operators.merge import KeyedTable
 from tessera.plans.health.bronze import BRONZE_SPECS, bronze_view
 from tessera.plans.health.silver import ENCOUNTER_ORDER, latest_encounters
 from tessera.streaming import ANY_AGE
+from tessera.streaming.available import consume_available
+
+#: Merged batches that a read may have to go through.
+COMPACT_AFTER = 32
 
 RAW_ENCOUNTER_SCHEMA = T.StructType(
     [T.StructField(src, T.StringType()) for _, src, _ in BRONZE_SPECS["bronze_encounters"]]
@@ -50,11 +55,6 @@ def run_encounter_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: merge_encounter_batch(table, batch, batch_id))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    consume_available(stream, table.batches, checkpoint_dir, lambda batch, batch_id: merge_encounter_batch(table, batch, batch_id))
+    table.compact(least=COMPACT_AFTER)
     return table.read()

@@ -2,8 +2,8 @@
 
 The folder is read with Structured Streaming's file source and an
 available-now trigger: the source's checkpoint remembers which files were
-read, and each micro-batch is written under its own batch id, so a batch
-replayed after a restart replaces its own earlier attempt.
+read, and each micro-batch is written as a batch of its own, so one that is
+replayed after a restart replaces its own earlier attempt and nothing else.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tessera.storage import AppendTable
 from tessera.streaming import ANY_AGE
+from tessera.streaming.available import consume_available
 
 
 def load_folder(
@@ -38,11 +39,5 @@ def load_folder(
         loaded = table.read(schema)
         last = loaded.agg(F.max(run_col)).first()[0] if loaded is not None else None
         rows = rows.withColumn(run_col, F.lit((last or 0) + 1))
-    query = (
-        rows.writeStream.foreachBatch(lambda batch, batch_id: table.write_batch(batch_id, batch))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    consume_available(rows, table, checkpoint_dir, lambda batch, batch_id: table.write_batch(batch_id, batch))
     return table.read(schema)

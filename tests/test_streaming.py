@@ -35,6 +35,25 @@ def test_event_stream_counts_each_file_once_across_restarts(spark, tmp_path):
     assert same == again
 
 
+def test_later_deliveries_of_a_file_replace_earlier_ones(spark, tmp_path):
+    def deliver(folder, name, body):
+        (tmp_path / "in" / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / folder / name).write_text(body)
+
+    def counts():
+        found = run_event_count_stream(spark, str(tmp_path / "in"), TableStore(spark, str(tmp_path / "counts")), str(tmp_path / "ckpt"), deliveries=True)
+        return {(r[0], r[1]): r[2] for r in found.collect()}
+
+    deliver("2", "a.json", _log_file([("u1", "login"), ("u1", "login"), ("u2", "login")]))
+    deliver("2", "b.json", _log_file([("u1", "login")]))
+    assert counts() == {("u1", "login"): 3, ("u2", "login"): 1}
+    deliver("1", "a.json", _log_file([("u9", "older")]))
+    deliver("3", "a.json", _log_file([("u1", "login"), (None, "logout")]))
+    assert counts() == {("u1", "login"): 2, (None, "logout"): 1}
+    deliver("4", "a.json", "not an array")
+    assert counts() == {("u1", "login"): 1}
+
+
 def test_encounter_stream_merge_resumes(spark, tmp_path):
     cols = [f.name for f in RAW_ENCOUNTER_SCHEMA.fields]
 
@@ -67,7 +86,7 @@ def test_log_load_takes_only_new_files(spark):
     assert logs.read().count() == 2
     load_new_files(files([("a.json", t, "[1, {\"x\": 2}]"), ("b.json", t, "[null]")]), logs)
     got = sorted((r[0], r[1], r[2]) for r in logs.read().collect())
-    assert got == [("a.json", 0, "1"), ("a.json", 1, '{"x":2}'), ("b.json", 0, "null")]
+    assert got == [("a.json", 0, "1"), ("a.json", 1, '{"x": 2}'), ("b.json", 0, "null")]
     load_new_files(files([("b.json", t, "[null]")]), logs)
     assert logs.read().count() == 3
     assert logs.read().filter(F.col("raw_log").isNull()).count() == 0
