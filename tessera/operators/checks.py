@@ -37,7 +37,7 @@ def orphans(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFr
 
 
 @dataclass(frozen=True)
-class Test:
+class DataTest:
     """A declared data test: ``unique``, ``not_null`` or ``relationships``."""
 
     layer: str
@@ -60,7 +60,7 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
-def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[Test]) -> DataFrame:
+def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """Run declared tests; one row per test with its failure count.
 
     failures: unique = distinct non-null values occurring more than once;
@@ -69,8 +69,8 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[Test]) -> DataFra
     so a value that very many rows share costs one row per task. The unique
     and not_null tests of a column share that count.
     """
-    by_column: dict[tuple[str, str], list[Test]] = {}
-    references: dict[str, list[Test]] = {}
+    by_column: dict[tuple[str, str], list[DataTest]] = {}
+    references: dict[str, list[DataTest]] = {}
     for t in tests:
         if t.test == "relationships":
             references.setdefault(t.model, []).append(t)
@@ -81,7 +81,7 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[Test]) -> DataFra
     return union_all(parts).withColumn("passed", F.col("failures") == 0)
 
 
-def _result_rows(counts: DataFrame, tests: Sequence[Test], failures: Sequence[Column]) -> DataFrame:
+def _result_rows(counts: DataFrame, tests: Sequence[DataTest], failures: Sequence[Column]) -> DataFrame:
     """One result row per test from a one-row aggregate."""
     results = [
         F.struct(
@@ -96,7 +96,7 @@ def _result_rows(counts: DataFrame, tests: Sequence[Test], failures: Sequence[Co
     return counts.select(F.explode(F.array(*results)).alias("r")).select("r.*")
 
 
-def _value_failures(df: DataFrame, tests: Sequence[Test]) -> DataFrame:
+def _value_failures(df: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
     """The unique and not_null tests of one column."""
     value = F.col(tests[0].column_name)
     if any(t.test == "unique" for t in tests):
@@ -110,7 +110,7 @@ def _value_failures(df: DataFrame, tests: Sequence[Test]) -> DataFrame:
     return _result_rows(counts, tests, [F.col(t.test) for t in tests])
 
 
-def _relationship_failures(child: DataFrame, tests: Sequence[Test], tables: Mapping[str, DataFrame]) -> DataFrame:
+def _relationship_failures(child: DataFrame, tests: Sequence[DataTest], tables: Mapping[str, DataFrame]) -> DataFrame:
     """All reference tests of one child model, by one pass over the child; keys are compared as text."""
     keys = [F.struct(F.lit(i).alias("test"), F.col(t.column_name).cast("string").alias("key")) for i, t in enumerate(tests)]
     used = child.select(F.explode(F.array(*keys)).alias("k")).select("k.*").filter("key IS NOT NULL")

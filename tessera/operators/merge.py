@@ -8,6 +8,8 @@ midway leaves the old version current and a rerun produces the same result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,10 @@ from tessera.operators.dedup import latest_by_key
 from tessera.storage import AppendTable, TableStore
 
 
+#: Keys that are looked up one by one.
+FEW_KEYS = 1000
+
+
 def _as_list(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
@@ -107,6 +113,9 @@ class KeyedTable:
     keys. Rows with a NULL key never match. If they are kept, a merge adds only
     those that earlier batches lack (counting repeats), so merging the same
     source again adds nothing.
+
+    Files carry Bloom filters of the keys, so that :meth:`lookup` of a few keys
+    passes over most of a large table.
     """
 
     def __init__(self, spark, path: str, key: str | Sequence[str], order_by: Sequence[Column | str] | None = None):
@@ -127,6 +136,28 @@ class KeyedTable:
             return None, True
         return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1]), len(frames) == 1 and len(later) < 2
 
+    def _write(self, table: AppendTable, batch_id: int, rows: DataFrame) -> None:
+        filters = {f"parquet.bloom.filter.enabled#{k}": "true" for k in self.keys}
+        table.write_batch(batch_id, rows, **filters, **{"parquet.bloom.filter.adaptive.enabled": "true"})
+
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame | None:
+        """The rows of the keys in ``keys``, as of the batches below ``before`` if given; None while the table is empty.
+
+        Up to ``FEW_KEYS`` keys are sought in the files' Bloom filters, more by a join.
+        """
+        rows, _ = self._rows(before)
+        if rows is None:
+            return None
+        wanted = keys.select(*self.keys).dropna().distinct()
+        few = wanted.limit(FEW_KEYS + 1).collect()
+        if len(few) <= FEW_KEYS:
+            # Spark hands lists of up to ten values to the files.
+            lists = [[r[0] for r in few[i : i + 10]] for i in range(0, len(few), 10)]
+            rows = rows.filter(reduce(or_, [F.col(self.keys[0]).isin(some) for some in lists], F.lit(False)))
+        if len(few) > FEW_KEYS or len(self.keys) > 1:
+            rows = rows.join(wanted, self.keys, "left_semi")
+        return latest_by_key(rows, self.keys, self.order_by or ["_merge"]).drop("_merge")
+
     def _winners(self) -> DataFrame:
         rows, one_batch = self._rows()
         if rows is None:
@@ -149,11 +180,11 @@ class KeyedTable:
                 stored = stored.select(*source.columns)
                 unmatched = unmatched.exceptAll(stored.filter(null_key_of(stored, self.keys)))
             added = added.unionByName(unmatched)
-        self.batches.write_batch(batch_id, added.withColumn("_merge", F.lit(batch_id).cast("bigint")))
+        self._write(self.batches, batch_id, added.withColumn("_merge", F.lit(batch_id).cast("bigint")))
         return self.read()
 
     def compact(self, least: int = 1) -> None:
         """Store the winners so far, if there are ``least`` new batches; later reads take them in place of all batches up to now."""
         ids, stored = self.batches.batch_ids(), self.compacted.batch_ids()
         if len([i for i in ids if not stored or i > stored[-1]]) >= least:
-            self.compacted.write_batch(ids[-1], self._winners())
+            self._write(self.compacted, ids[-1], self._winners())

@@ -12,9 +12,6 @@ from tessera.plans.health.duckdb_sql import ALL_BRONZE, SILVER_CTES
 from tessera.plans.health.bronze import bronze_view
 from tessera.plans.health.models import HealthModels
 
-#: Tasks that the encounters of one patient are dealt over when names are joined.
-PATIENT_SHARES = 8
-
 
 def ordered_code_list(df: DataFrame, key: str, code: str, sep: str = ", ") -> DataFrame:
     """Per key, its non-null codes (repeats kept) sorted by code point and joined.
@@ -42,18 +39,18 @@ def patient_condition_list(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def patient_provider_bridge(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Many-to-many link of patients and providers through encounters, with both names."""
+    """Many-to-many link of patients and providers through encounters, with both names.
+
+    A patient with very many encounters is dealt over several tasks by adaptive execution, which splits skewed joins.
+    """
     m = HealthModels(spark, raw_dir)
     latest = latest_by_key(m.bronze("bronze_patients"), "patient_id", ["updated_at"]).select(
         "patient_id", "first_name", "last_name"
     )
     providers = m.silver_providers.select("provider_id", "doctor_name")
-    # A patient's encounters are dealt over several tasks, each with a copy of the name.
-    latest = latest.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(PATIENT_SHARES - 1))))
-    share = F.pmod(F.xxhash64("encounter_id"), F.lit(PATIENT_SHARES)).cast("int")
     return (
-        m.silver_encounters.select("encounter_id", "patient_id", "provider_id", share.alias("_share"))
-        .join(latest, ["patient_id", "_share"])
+        m.silver_encounters.select("encounter_id", "patient_id", "provider_id")
+        .join(latest, "patient_id")
         .join(providers, "provider_id")
         .select("encounter_id", "patient_id", "first_name", "last_name", "provider_id", "doctor_name")
     )

@@ -60,7 +60,7 @@ def provider_workload(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.count_distinct("patient_id").alias("patients"),
         F.avg("duration_minutes").alias("avg_duration_minutes"),
     )
-    names = m.silver_providers.select("provider_id", "doctor_name", "specialty")
+    names = m.silver_providers.select("provider_id", "doctor_name", "specialty").distinct()
     return per_month.join(names, "provider_id", "left").select(
         "provider_id", "doctor_name", "specialty", "year", "month_number", "encounters", "patients", "avg_duration_minutes"
     )
@@ -128,7 +128,7 @@ def readmissions_by_hospital(spark: SparkSession, raw_dir: str) -> DataFrame:
     followed = F.coalesce(F.sum("starts").over(after), F.lit(0)) - F.col("own") > 0
     discharges = moments.withColumn("readmitted", followed).filter("starts = 0")
     counts = discharges.groupBy("organization_id").agg(F.count("*").alias("stays"), F.count_if("readmitted").alias("readmissions"))
-    names = m.silver_organizations.select("organization_id", "hospital_name")
+    names = m.silver_organizations.select("organization_id", "hospital_name").distinct()
     return counts.join(names, "organization_id", "left").select(
         "organization_id", "hospital_name", "stays", "readmissions", (F.col("readmissions") / F.col("stays")).alias("readmission_rate")
     )

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.checks import Test, run_tests
+from tessera.operators.checks import DataTest, run_tests
 from tessera.operators.history import snapshot
 from tessera.operators.merge import KeyedTable
 from tessera.plans.health import gold, silver
@@ -73,22 +73,22 @@ _GOLD_KEYS = [
 ]
 
 
-def declared_tests() -> list[Test]:
+def declared_tests() -> list[DataTest]:
     """The 38 data tests of the healthcare models."""
-    tests: list[Test] = []
+    tests: list[DataTest] = []
     for model, col in _SILVER_KEYS:
-        tests += [Test("silver", model, col, "unique"), Test("silver", model, col, "not_null")]
-    tests.append(Test("silver", "silver_encounters", "patient_id", "not_null"))
-    tests.append(Test("silver", "silver_encounters", "patient_id", "relationships", "silver_patients", "patient_id"))
+        tests += [DataTest("silver", model, col, "unique"), DataTest("silver", model, col, "not_null")]
+    tests.append(DataTest("silver", "silver_encounters", "patient_id", "not_null"))
+    tests.append(DataTest("silver", "silver_encounters", "patient_id", "relationships", "silver_patients", "patient_id"))
     for model, col in _GOLD_KEYS:
-        tests += [Test("gold", model, col, "unique"), Test("gold", model, col, "not_null")]
+        tests += [DataTest("gold", model, col, "unique"), DataTest("gold", model, col, "not_null")]
     for col, parent in [
         ("patient_id", "dim_patients"),
         ("provider_id", "dim_providers"),
         ("organization_id", "dim_organizations"),
         ("payor_id", "dim_payors"),
     ]:
-        tests.append(Test("gold", "fact", col, "relationships", parent, col))
+        tests.append(DataTest("gold", "fact", col, "relationships", parent, col))
     return tests
 
 

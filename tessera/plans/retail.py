@@ -87,15 +87,16 @@ def catalog(listing: DataFrame, products: DataFrame, sizes: DataFrame) -> DataFr
     )
 
 
-def web_catalog(products: DataFrame, sizes: DataFrame, matches: DataFrame, accessories: DataFrame, asset_root: str) -> DataFrame:
+def web_catalog(products: DataFrame, sizes: DataFrame, matches: DataFrame, accessories: DataFrame, items: DataFrame, asset_root: str) -> DataFrame:
     """Per product: price, picture address, all sizes in order, and what goes well with it.
 
-    ``matches`` names an accessory set per product (color_or_style, set_code)
-    and ``accessories`` the items of each set (set_code, item). A product with
-    no match, or whose set has no items, gets a general line.
+    ``matches`` names an accessory set per product (color_or_style, set_code),
+    ``accessories`` the items of each set (set_code, item_code) and ``items``
+    what these are called (item_code, item). A product with no match, or whose
+    set has no items with a name, gets a general line.
     """
     offered = sizes.agg(F.array_join(F.array_sort(F.collect_set("size")), ", ").alias("sizes"))
-    sets = accessories.groupBy("set_code").agg(F.array_join(F.array_sort(F.collect_set("item")), ", ").alias("items"))
+    sets = accessories.join(items, "item_code", "left").groupBy("set_code").agg(F.array_join(F.array_sort(F.collect_set("item")), ", ").alias("items"))
     suggested = F.when(F.col("items") != "", F.concat(F.lit("Goes well with: "), F.col("items")))
     return (
         products.join(matches, "color_or_style", "left")
@@ -132,10 +133,12 @@ def product_web_catalog(spark: SparkSession, table_dir: str) -> DataFrame:
     products = nation_products(spark.read.parquet(f"{base}/nation.parquet"))
     region = spark.read.parquet(f"{base}/region.parquet")
     sizes = spark.read.parquet(f"{base}/part.parquet").select(F.col("p_size").cast("string").alias("size"))
-    items = F.array(F.concat("r_name", F.lit(" headband")), F.concat("r_name", F.lit(" wristband")))
-    accessories = region.select(F.col("r_regionkey").alias("set_code"), F.explode(items).alias("item"))
+    kinds = F.explode(F.array(F.lit("headband"), F.lit("wristband"))).alias("kind")
+    goods = region.select("r_regionkey", "r_name", kinds).withColumn("item_code", F.concat_ws("-", "r_regionkey", "kind"))
+    accessories = goods.select(F.col("r_regionkey").alias("set_code"), "item_code")
+    items = goods.select("item_code", F.concat_ws(" ", "r_name", "kind").alias("item"))
     matches = products.select("color_or_style", F.col("n_regionkey").alias("set_code"))
-    return web_catalog(products.drop("n_nationkey", "n_regionkey"), sizes, matches, accessories, "https://assets.example/catalog")
+    return web_catalog(products.drop("n_nationkey", "n_regionkey"), sizes, matches, accessories, items, "https://assets.example/catalog")
 
 
 # Order rows without the sequence key (any unique numbering is valid), stated in DuckDB SQL.

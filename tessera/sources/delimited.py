@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import shared_dir
+from tessera.sources.landing import is_open_store, list_folder
 from tessera.sources.quoted import quoted_records
 from tessera.storage import AppendTable
 
@@ -175,10 +176,13 @@ def skip_leading_records(
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file under ``root``: relative_path, size_bytes, last_modified.
 
-    Uses the binary file source without reading any content (the content
-    column is never selected). Zero-length files and names starting with
-    '_' or '.' are not listed by Spark's file sources.
+    Every file counts, whatever its size or name. Only in stores that
+    :func:`tessera.sources.landing.list_folder` cannot open, Spark's own file
+    source lists them, which passes over empty files and names that start with
+    '_' or '.'.
     """
+    if is_open_store(root):
+        return list_folder(spark, root).select("relative_path", "size_bytes", "last_modified")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return files.select(
         relative_to(F.col("path"), root).alias("relative_path"),

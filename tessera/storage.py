@@ -136,8 +136,8 @@ class AppendTable:
             write_text_file(self.spark, f"{self.path}/_sources/{source}={known[source]}", "")
         return known[source]
 
-    def write_batch(self, batch_id: int, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/batch={batch_id}")
+    def write_batch(self, batch_id: int, df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> None:
+        df.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(f"{self.path}/batch={batch_id}")
 
     def read(self, schema=None, only: list[int] | None = None) -> DataFrame | None:
         """All committed batches (or ``only`` some), or ``None`` while there is none."""

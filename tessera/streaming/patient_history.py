@@ -24,6 +24,8 @@ from tessera.streaming.available import consume_available
 
 #: What changes for one version: its row (only when it is new) or where its interval ends.
 _CHANGES = "valid_from bigint, valid_to bigint, is_interval boolean, version string"
+#: The end of an open interval.
+_OPEN = 2**63 - 1
 
 
 def _place_versions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -34,13 +36,12 @@ def _place_versions(key: tuple, frames: Iterator[pd.DataFrame], state: GroupStat
         fresh = frame[~frame["changed_at"].isin(all_times)].drop_duplicates("changed_at")
         all_times = np.union1d(all_times, fresh["changed_at"].to_numpy(np.int64))
         if len(fresh):
-            rows = {"key": key[0], "valid_from": fresh["changed_at"], "valid_to": None, "is_interval": False, "version": fresh["version"]}
-            yield pd.DataFrame(rows).astype({"valid_to": "Int64"})
+            yield pd.DataFrame({"key": key[0], "valid_from": fresh["changed_at"], "valid_to": _OPEN, "is_interval": False, "version": fresh["version"]})
     new = np.searchsorted(all_times, np.setdiff1d(all_times, known))
     if len(new):
         changed = np.unique(np.concatenate([new, np.maximum(new - 1, 0)]))
-        ends = pd.array([*all_times[1:].tolist(), None], dtype="Int64")[changed]
-        yield pd.DataFrame({"key": key[0], "valid_from": all_times[changed], "valid_to": ends, "is_interval": True, "version": None})
+        ends = np.append(all_times[1:], _OPEN)[changed]
+        yield pd.DataFrame({"key": key[0], "valid_from": all_times[changed], "valid_to": ends, "is_interval": True, "version": ""})
     state.update((all_times.tobytes(),))
 
 
@@ -83,7 +84,7 @@ class HistoryStream:
         latest = F.max_by("valid_to", F.when(F.col("is_interval"), F.col("change")))
         whole = stored.groupBy("key", "valid_from").agg(F.max("version").alias("version"), latest.alias("valid_to"))
         schema = ", ".join(f"`{c}` {self.kind[c]}" for c in self.others)
-        start, end = (F.timestamp_micros(c).cast("timestamp_ntz") for c in ("valid_from", "valid_to"))
+        start, end = (F.timestamp_micros(F.nullif(c, F.lit(_OPEN))).cast("timestamp_ntz") for c in (F.col("valid_from"), F.col("valid_to")))
         history = whole.select(F.col("key").alias(self.key), F.from_json("version", schema).alias("v"), start.alias("valid_from"), end.alias("valid_to"))
         known = history.select(self.key, F.col("valid_from").alias(self.updated_at), "v.*", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
         return known.select(*self.columns, *HISTORY_COLUMNS)

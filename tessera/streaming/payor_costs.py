@@ -1,87 +1,67 @@
 """Monthly cost and coverage per payor, kept current from a stream of encounter records.
 
-Spark keeps the record that counts for each encounter. When a better one
-arrives, the change that a micro-batch stores takes back what the earlier record
-had added, also where payor or month differ. Totals are the sums of all changes.
+An encounter counts with its winning record. When a better one arrives, the
+change that a micro-batch stores takes back what the earlier record had added,
+also where payor or month differ. Totals are the sums of all changes. Of the
+records that count so far, a micro-batch looks up only those of its own
+encounters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tessera.operators.merge import KeyedTable
 from tessera.plans.health.bronze import bronze_view
-from tessera.plans.health.silver import ENCOUNTER_ORDER, conform_encounters
+from tessera.plans.health.silver import ENCOUNTER_ORDER, latest_encounters
 from tessera.storage import AppendTable
 from tessera.streaming.available import consume_available
 
 GROUPS = ("payor_id", "year", "month_number")
 SUMS = ("total_claim_cost", "payer_coverage")
-#: What an encounter adds: sums in hundredths, and how many of them are known.
-_ADDED = "payor_id string, year int, month_number int, encounters bigint, total_claim_cost bigint, total_claim_cost_known bigint, payer_coverage bigint, payer_coverage_known bigint"
-_NAMES = [c.split()[0] for c in _ADDED.split(", ")]
-_RANK = ("r0", "r1", "r2")
-
-
-def _replace_record(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Takes the counted record of one encounter back and adds a better one, if one came."""
-    counted = best = state.get if state.exists else None
-    for frame in frames:
-        for row in frame[[*_RANK, *_NAMES]].itertuples(index=False, name=None):
-            row = tuple(None if pd.isna(v) else v if isinstance(v, str) else int(v) for v in row)
-            if best is None or row[: len(_RANK)] > tuple(best[: len(_RANK)]):
-                best = row
-    if best is not counted:
-        state.update(best)
-        rows = [best[len(_RANK) :]]
-        if counted is not None:
-            rows.append((*counted[len(_RANK) :][:3], *(-v for v in counted[len(_RANK) + 3 :])))
-        yield pd.DataFrame(rows, columns=_NAMES).astype({"year": "Int32", "month_number": "Int32"})
-
-
-def consume_encounters(raw: DataFrame, table: AppendTable, checkpoint_dir: str) -> DataFrame:
-    """Add what a stream of raw encounter records holds now; returns the totals."""
-    records = conform_encounters(bronze_view(raw, "bronze_encounters")).filter("encounter_id IS NOT NULL")
-    least = F.lit(-(2**63))
-
-    def whole(value: Column) -> Column:
-        return (value * 100).cast("bigint")
-
-    # The order in which records win, NULL lowest, as whole numbers.
-    stop, cost, coverage = (F.col(c) for c in ENCOUNTER_ORDER)
-    ranks = [F.unix_micros(stop.cast("timestamp")), whole(cost), whole(coverage)]
-    added = [F.coalesce(whole(F.col(c)), F.lit(0)).alias(c) for c in SUMS]
-    known = [F.col(c).isNotNull().cast("bigint").alias(f"{c}_known") for c in SUMS]
-    packed = records.select(
-        F.col("encounter_id").alias("key"),
-        *[F.coalesce(r, least).alias(name) for r, name in zip(ranks, _RANK)],
-        "payor_id",
-        F.year("start_time").alias("year"),
-        F.month("start_time").alias("month_number"),
-        F.lit(1).cast("bigint").alias("encounters"),
-        *added,
-        *known,
-    )
-    kept = ", ".join(f"{r} bigint" for r in _RANK) + ", " + _ADDED
-    changes = packed.groupBy("key").applyInPandasWithState(_replace_record, _ADDED, kept, "append", GroupStateTimeout.NoTimeout)
-
-    def write(rows: DataFrame, batch_id: int) -> None:
-        sums = [F.sum(c).alias(c) for c in _NAMES[len(GROUPS) :]]
-        table.write_batch(batch_id, rows.groupBy(*GROUPS).agg(*sums))
-
-    consume_available(changes, table, checkpoint_dir, write)
-    return payor_costs(table)
-
-
-def payor_costs(table: AppendTable) -> DataFrame:
-    """Encounters, claim cost and coverage per payor and month of all changes in ``table``."""
-    changes = table.read(_ADDED)
-    if changes is None:
-        raise FileNotFoundError(f"no changes under {table.path}")
-    totals = changes.groupBy(*GROUPS).agg(*[F.sum(c).alias(c) for c in _NAMES[len(GROUPS) :]]).filter("encounters > 0")
-    sums = [F.when(F.col(f"{c}_known") > 0, (F.col(c).cast("decimal(24,0)") / 100).cast("decimal(22,2)")).alias(c) for c in SUMS]
-    return totals.select(*GROUPS, "encounters", *sums)
+#: Counted records that a read may have to go through, in merged batches.
+COMPACT_AFTER = 32
+
+
+class PayorCosts:
+    """The totals in folder ``path``, fed by streams of raw encounter records in any order."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.counted = KeyedTable(spark, f"{path}/counted", "encounter_id", ENCOUNTER_ORDER)
+        self.changes = AppendTable(spark, f"{path}/changes")
+
+    def consume(self, raw: DataFrame, checkpoint_dir: str) -> DataFrame:
+        """Add what a stream holds now; returns the totals."""
+        consume_available(raw, self.counted.batches, checkpoint_dir, self.add)
+        self.counted.compact(least=COMPACT_AFTER)
+        return self.read()
+
+    def add(self, raw: DataFrame, batch_id: int) -> None:
+        """Count the records of one batch; repeating it changes nothing."""
+        winners = latest_encounters(bronze_view(raw, "bronze_encounters"))
+        period = F.year("start_time").alias("year"), F.month("start_time").alias("month_number")
+        new = winners.select("encounter_id", *ENCOUNTER_ORDER, "payor_id", *period).persist()
+        old = self.counted.lookup(new, before=batch_id)
+        if old is None:
+            added, removed = new, new.limit(0)
+        else:
+            rank = {side: F.struct(*[F.col(f"{side}.{c}") for c in ENCOUNTER_ORDER]) for side in ("new", "old")}
+            pairs = new.alias("new").join(old.alias("old"), F.col("new.encounter_id") == F.col("old.encounter_id"), "left")
+            better = pairs.filter(F.col("old.encounter_id").isNull() | (rank["new"] > rank["old"]))
+            added, removed = better.select("new.*"), better.filter("old.encounter_id IS NOT NULL").select("old.*")
+        signed = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+        sums = [F.sum(F.col(c) * F.col("sign")).cast("decimal(22,2)").alias(c) for c in SUMS]
+        known = [F.sum(F.when(F.col(c).isNotNull(), F.col("sign")).otherwise(0)).alias(f"{c}_known") for c in SUMS]
+        self.changes.write_batch(batch_id, signed.groupBy(*GROUPS).agg(F.sum("sign").alias("encounters"), *sums, *known))
+        self.counted.merge(new, batch_id=batch_id)
+        new.unpersist()
+
+    def read(self) -> DataFrame:
+        """Encounters, claim cost and coverage per payor and month; a sum without any known amount is NULL."""
+        changes = self.changes.read()
+        if changes is None:
+            raise FileNotFoundError(f"nothing was counted under {self.changes.path}")
+        totals = changes.groupBy(*GROUPS).agg(*[F.sum(c).alias(c) for c in changes.columns if c not in GROUPS]).filter("encounters > 0")
+        sums = [F.when(F.col(f"{c}_known") > 0, F.coalesce(c, F.lit(0))).cast("decimal(22,2)").alias(c) for c in SUMS]
+        return totals.select(*GROUPS, "encounters", *sums)

@@ -15,7 +15,7 @@ from tessera.storage import AppendTable, TableStore
 from tessera.streaming.encounter_merge import RAW_ENCOUNTER_SCHEMA, run_encounter_stream
 from tessera.streaming.folder_load import load_folder
 from tessera.streaming.patient_history import HistoryStream
-from tessera.streaming.payor_costs import consume_encounters
+from tessera.streaming.payor_costs import PayorCosts
 
 VERSIONS = "id string, name string, born date, changed timestamp_ntz"
 
@@ -85,11 +85,11 @@ def encounters(rng, n):
 
 def test_payor_costs_take_back_what_corrections_replace(spark, tmp_path):
     rows = encounters(random.Random(2), 300)
-    table = AppendTable(spark, str(tmp_path / "changes"))
+    costs = PayorCosts(spark, str(tmp_path / "costs"))
     for first in (0, 100, 200):
         spark.createDataFrame(rows[first : first + 100] + rows[:7], RAW_ENCOUNTER_SCHEMA).repartition(2).write.parquet(f"{tmp_path}/in/{first}")
         stream = spark.readStream.schema(RAW_ENCOUNTER_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in/*")
-        totals = consume_encounters(stream, table, str(tmp_path / "progress"))
+        totals = costs.consume(stream, str(tmp_path / "progress"))
         silver = latest_encounters(bronze_view(spark.read.parquet(f"{tmp_path}/in/*"), "bronze_encounters"))
         expected = silver.groupBy("payor_id").agg({"*": "count", "total_claim_cost": "sum", "payer_coverage": "sum"})
         got = totals.groupBy("payor_id").agg({"encounters": "sum", "total_claim_cost": "sum", "payer_coverage": "sum"})

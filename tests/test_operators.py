@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.asof import join_latest
-from tessera.operators.checks import Test, fingerprint, orphans, repeated_values, run_tests
+from tessera.operators.checks import DataTest, fingerprint, orphans, repeated_values, run_tests
 from tessera.operators.dedup import latest_by_key
 from tessera.operators.history import snapshot
 from tessera.operators.keys import StoredSequence, dense_keys, with_row_numbers
-from tessera.operators.merge import merge_frames, upsert
+from tessera.operators.merge import KeyedTable, merge_frames, upsert
 from tessera.operators.mutate import LengthViolation, check_lengths, delete_where, insert_rows
+from tessera.operators.running_checks import RunningTests
 from tessera.session import scratch_dir
 from tessera.sources.delimited import DelimitedFormat, load_strict
 from tessera.storage import AppendTable, TableStore
@@ -252,8 +254,8 @@ def test_strict_load_appends_only_its_rows(spark, tmp_path):
 def test_declared_tests_count_rows_of_shared_values(spark):
     child = spark.createDataFrame([(1, "p"), (1, "q"), (2, "q"), (None, "q"), (None, None)], "id int, parent string")
     parent = spark.createDataFrame([("p",), ("p",), (None,)], "id string")
-    tests = [Test("l", "child", "id", "unique"), Test("l", "child", "id", "not_null"), Test("l", "child", "parent", "not_null")]
-    tests.append(Test("l", "child", "parent", "relationships", "parent", "id"))
+    tests = [DataTest("l", "child", "id", "unique"), DataTest("l", "child", "id", "not_null"), DataTest("l", "child", "parent", "not_null")]
+    tests.append(DataTest("l", "child", "parent", "relationships", "parent", "id"))
     found = run_tests({"child": child, "parent": parent}, tests)
     assert rows(found, "column_name", "test", "failures", "passed") == [
         ("id", "not_null", 2, False),
@@ -261,3 +263,46 @@ def test_declared_tests_count_rows_of_shared_values(spark):
         ("parent", "not_null", 1, False),
         ("parent", "relationships", 3, False),
     ]
+
+
+def test_lookup_of_few_keys_passes_over_most_of_the_table(spark):
+    table = KeyedTable(spark, scratch_dir(spark, "keyed"), "k", ["v"])
+    assert table.lookup(spark.createDataFrame([("a",)], "k string")) is None
+    n = 40_000
+    table.merge(spark.range(n).select(F.sha1(F.col("id").cast("string")).alias("k"), F.lit(1).alias("v")).repartition(16))
+    table.merge(spark.range(3).select(F.sha1(F.col("id").cast("string")).alias("k"), F.col("id").cast("int").alias("v")))
+    wanted = spark.range(n - 5, n + 2).union(spark.range(3)).select(F.sha1(F.col("id").cast("string")).alias("k"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = table.lookup(wanted.limit(1))
+        assert [r["v"] for r in found.collect()] == [1]
+        scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+        read = sum(scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size()))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert read < n / 4
+    assert sorted(r["v"] for r in table.lookup(wanted).collect()) == [1] * 7 + [2]
+    assert table.lookup(spark.range(n).select(F.sha1(F.col("id").cast("string")).alias("k"))).count() == n
+    assert sorted(r["v"] for r in table.lookup(wanted, before=1).collect()) == [1] * 8
+
+
+def test_running_tests_equal_a_full_run(spark):
+    rng = random.Random(1)
+    tests = [DataTest("l", "child", "id", "unique"), DataTest("l", "child", "id", "not_null"), DataTest("l", "child", "parent", "relationships", "parent", "id")]
+    running = RunningTests(spark, scratch_dir(spark, "running"), tests)
+    whole = {"child": [], "parent": []}
+    schemas = {"child": "id string, parent int", "parent": "id int"}
+    assert sorted(map(tuple, running.results().collect())) == sorted((t.layer, t.model, t.column_name, t.test, 0, True) for t in tests)
+    for batch in range(5):
+        added = {"child": [(rng.choice([None, *map(str, range(60))]), rng.choice([None, *range(30)])) for _ in range(15)], "parent": [(rng.randrange(30),) for _ in range(4)]}
+        if batch == 2:
+            del added["child"]
+        frames = {name: spark.createDataFrame(rows, schemas[name]) for name, rows in added.items()}
+        running.add(frames, batch_id=batch)
+        if batch == 3:
+            running.add(frames, batch_id=batch)  # again, as after a stop
+        for name, rows in added.items():
+            whole[name] += rows
+        full = run_tests({name: spark.createDataFrame(rows, schemas[name]) for name, rows in whole.items()}, tests)
+        assert sorted(map(tuple, running.results().collect())) == sorted(map(tuple, full.collect()))
