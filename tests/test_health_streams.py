@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from compare import pieces_of
 
 from tessera.operators.merge import KeyedTable
 from tessera.plans.health.silver import latest_encounters
@@ -13,7 +14,8 @@ from tessera.plans.health.bronze import bronze_view
 from tessera.plans.health.summaries import dashboard_cube, measures_for, summarise_encounters
 from tessera.storage import AppendTable, TableStore
 from tessera.streaming.encounter_merge import RAW_ENCOUNTER_SCHEMA, run_encounter_stream
-from tessera.streaming.folder_load import load_folder
+from tessera.sources.delimited import DelimitedFormat, text_schema
+from tessera.streaming.folder_load import load_delimited_folder, load_folder
 from tessera.streaming.patient_history import HistoryStream
 from tessera.streaming.payor_costs import PayorCosts
 
@@ -145,3 +147,21 @@ def test_summaries_answer_any_slice(spark, tmp_path):
         expected = exact(lambda row: all(o is None or o == (row[i],) for i, o in enumerate(opened(r))))
         assert (r["encounters"], *tuple(r)[8:]) == (expected[0], *expected[2:]) and r["patients"] == pytest.approx(expected[1], rel=0.05)
     assert dashboard_cube(stored.limit(0)).count() == 0
+
+
+def test_quoted_files_of_a_folder_load_once(spark, tmp_path):
+    fmt = DelimitedFormat(sep=",", quote='"', empty_is_null=False, values_span_records=True)
+    table = AppendTable(spark, str(tmp_path / "table"))
+
+    def load():
+        found = load_delimited_folder(spark, str(tmp_path / "in"), fmt, text_schema(["id", "t"]), table, str(tmp_path / "progress"), run_col="run")
+        return found and sorted(map(tuple, found.collect()))
+
+    (tmp_path / "in" / "a b%20").mkdir(parents=True)
+    (tmp_path / "in" / "a b%20" / "ü 1.csv").write_text('id,t\n1,"x\ny"\n')
+    with pieces_of(spark, 8):
+        assert load() == load() == [("1", "x\ny", 1)]
+        (tmp_path / "in" / "2.csv").write_text('id,t\n2,\n3,""\n')
+        (tmp_path / "in" / "empty.csv").write_text("")
+        load()
+        assert {tuple(r) for r in table.read().collect()} == {("1", "x\ny", 1), ("2", None, 2), ("3", "", 2)}

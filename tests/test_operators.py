@@ -15,6 +15,7 @@ from tessera.operators.history import snapshot
 from tessera.operators.keys import StoredSequence, dense_keys, with_row_numbers
 from tessera.operators.merge import KeyedTable, merge_frames, upsert
 from tessera.operators.mutate import LengthViolation, check_lengths, delete_where, insert_rows
+from tessera.operators.running import running_total
 from tessera.operators.running_checks import RunningTests
 from tessera.session import scratch_dir
 from tessera.sources.delimited import DelimitedFormat, load_strict
@@ -306,3 +307,18 @@ def test_running_tests_equal_a_full_run(spark):
             whole[name] += rows
         full = run_tests({name: spark.createDataFrame(rows, schemas[name]) for name, rows in whole.items()}, tests)
         assert sorted(map(tuple, running.results().collect())) == sorted(map(tuple, full.collect()))
+
+
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_running_totals_of_a_large_key(spark, partitions):
+    rng = random.Random(2)
+    data = [("hot", i, rng.randrange(-3, 4)) for i in range(2000)] + [(k, i, 1) for k in "ab" for i in range(3)]
+    rng.shuffle(data)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    got = running_total(spark.createDataFrame(data, "k string, at int, v int"), ["k"], "at", "v", "total").collect()
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    sums = {}
+    for k, at, v in sorted(data):
+        sums[k, at] = sums.get((k, at - 1), 0) + v
+    assert {(r["k"], r["at"]): r["total"] for r in got} == sums and len(got) == len(data)
