@@ -138,7 +138,9 @@ class KeyedTable:
 
     def _write(self, table: AppendTable, batch_id: int, rows: DataFrame) -> None:
         filters = {f"parquet.bloom.filter.enabled#{k}": "true" for k in self.keys}
-        table.write_batch(batch_id, rows, **filters, **{"parquet.bloom.filter.adaptive.enabled": "true"})
+        # Two sizes are tried for each filter; more would slow the write.
+        sizes = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.candidates.number": "2"}
+        table.write_batch(batch_id, rows, **filters, **sizes)
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame | None:
         """The rows of the keys in ``keys``, as of the batches below ``before`` if given; None while the table is empty.

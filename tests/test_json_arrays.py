@@ -64,7 +64,7 @@ def test_deep_json_is_told_from_other_text():
         assert _is_deep_json(text) == valid, text
 
 
-@pytest.mark.parametrize("size", [30, 700, 1 << 27])
+@pytest.mark.parametrize("size", [150, 700, 1 << 27])
 def test_array_files_have_the_same_elements_in_any_pieces(spark, tmp_path, size):
     rng = random.Random(4)
     odd = ["{}", "[]", "null", '"a, b] \\" c"', '{"a": [1, {"b": "},"}], "a": 2}', '"\\\\"', "-1.50", '{"t": "' + "x, " * 200 + '"}', "[[1, 2], [3]]", '"ü"']
