@@ -99,6 +99,30 @@ def upsert(
     return store.replace(name, merged)
 
 
+def bloom_filters(keys: Sequence[str]) -> dict[str, str]:
+    """Options of a Parquet write that gives files Bloom filters of the keys."""
+    filters = {f"parquet.bloom.filter.enabled#{k}": "true" for k in keys}
+    # Two sizes are tried for each filter; more would slow the write.
+    return filters | {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.candidates.number": "2"}
+
+
+def rows_of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in ``keys``, which has the key columns only.
+
+    Up to ``FEW_KEYS`` keys are sought in the files' Bloom filters, more by a join.
+    """
+    names = keys.columns
+    wanted = keys.dropna().distinct()
+    few = wanted.limit(FEW_KEYS + 1).collect()
+    if len(few) <= FEW_KEYS:
+        # Spark hands lists of up to ten values to the files.
+        lists = [[r[0] for r in few[i : i + 10]] for i in range(0, len(few), 10)]
+        rows = rows.filter(reduce(or_, [F.col(names[0]).isin(some) for some in lists], F.lit(False)))
+    if len(few) > FEW_KEYS or len(names) > 1:
+        rows = rows.join(wanted, names, "left_semi")
+    return rows
+
+
 class KeyedTable:
     """A keyed table kept as a series of merged batches; the winner of each key is picked when it is read.
 
@@ -137,28 +161,14 @@ class KeyedTable:
         return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1]), len(frames) == 1 and len(later) < 2
 
     def _write(self, table: AppendTable, batch_id: int, rows: DataFrame) -> None:
-        filters = {f"parquet.bloom.filter.enabled#{k}": "true" for k in self.keys}
-        # Two sizes are tried for each filter; more would slow the write.
-        sizes = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.candidates.number": "2"}
-        table.write_batch(batch_id, rows, **filters, **sizes)
+        table.write_batch(batch_id, rows, **bloom_filters(self.keys))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame | None:
-        """The rows of the keys in ``keys``, as of the batches below ``before`` if given; None while the table is empty.
-
-        Up to ``FEW_KEYS`` keys are sought in the files' Bloom filters, more by a join.
-        """
+        """The rows of the keys in ``keys``, as of the batches below ``before`` if given; None while the table is empty."""
         rows, _ = self._rows(before)
         if rows is None:
             return None
-        wanted = keys.select(*self.keys).dropna().distinct()
-        few = wanted.limit(FEW_KEYS + 1).collect()
-        if len(few) <= FEW_KEYS:
-            # Spark hands lists of up to ten values to the files.
-            lists = [[r[0] for r in few[i : i + 10]] for i in range(0, len(few), 10)]
-            rows = rows.filter(reduce(or_, [F.col(self.keys[0]).isin(some) for some in lists], F.lit(False)))
-        if len(few) > FEW_KEYS or len(self.keys) > 1:
-            rows = rows.join(wanted, self.keys, "left_semi")
-        return latest_by_key(rows, self.keys, self.order_by or ["_merge"]).drop("_merge")
+        return latest_by_key(rows_of_keys(rows, keys.select(*self.keys)), self.keys, self.order_by or ["_merge"]).drop("_merge")
 
     def _winners(self) -> DataFrame:
         rows, one_batch = self._rows()

@@ -66,6 +66,18 @@ def test_a_small_delivery_writes_only_its_own_versions(spark, tmp_path):
     assert {r["key"] for r in added.collect()} == {"p7"}
 
 
+def test_streams_with_progress_of_their_own_share_a_history(spark, tmp_path):
+    schema = spark.createDataFrame([], VERSIONS).schema
+    history = HistoryStream(AppendTable(spark, str(tmp_path / "history")), "id", "changed", schema.names, schema)
+    day = lambda n: dt.datetime(2024, 1, n)
+    for name, days in (("a", [3, 9]), ("b", [5, 9])):
+        spark.createDataFrame([("p1", name, None, day(n)) for n in days], schema).write.parquet(f"{tmp_path}/{name}")
+        found = history.consume(spark.readStream.schema(schema).parquet(f"{tmp_path}/{name}"), f"{tmp_path}/progress_{name}")
+    assert [tuple(r) for r in found.orderBy("valid_from").select("name", "valid_from", "valid_to").collect()] == [
+        ("a", day(3), day(5)), ("b", day(5), day(9)), ("a", day(9), None)
+    ]
+
+
 def encounters(rng, n):
     """Raw encounter records with repeated ids, missing values and changed payors; of no two with one id is either as good as the other."""
     names = [f.name for f in RAW_ENCOUNTER_SCHEMA.fields]
