@@ -194,16 +194,18 @@ def find_leaks(
     item_text_col: str = "text",
     window: int = WINDOW,
     part_words: int = PART_WORDS,
+    with_rest: bool = False,
 ) -> DataFrame:
     """All columns of ``docs`` plus ``leak``: n_words, spans (word indexes, end excluded), items (ids as sorted text).
 
+    With ``with_rest`` it also has rest, the text without the spans; null if there are none.
     An existing column ``leak`` is replaced. Null and empty texts have no
     words and no leaks; items without words never match. Repeated items count
     once; an item without an id leaks but is not listed.
     """
     parts = _automata(items, item_id_col, item_text_col, window, part_words)
     kept = docs.drop("leak")
-    kind = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>>"
+    kind = "struct<n_words:bigint,spans:array<struct<start:int,end:int>>,items:array<string>" + (",rest:string>" if with_rest else ">")
 
     @F.pandas_udf(kind)
     def leak(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -224,13 +226,14 @@ def find_leaks(
                     if more:
                         spans[i] = merged(spans[i] + more)
                         names[i] |= found
-            yield pd.DataFrame(
-                {
-                    "n_words": counts,
-                    "spans": [[{"start": a, "end": b} for a, b in s] for s in spans],
-                    "items": [sorted(n - {None}) for n in names],
-                }
-            )
+            columns = {
+                "n_words": counts,
+                "spans": [[{"start": a, "end": b} for a, b in s] for s in spans],
+                "items": [sorted(n - {None}) for n in names],
+            }
+            if with_rest:
+                columns["rest"] = pd.Series([without_spans(t, s) if s else None for t, s in zip(batch, spans)], dtype=object)
+            yield pd.DataFrame(columns)
 
     # Else a later filter on the result would run the scan a second time.
     leak = leak.asNondeterministic()
@@ -254,16 +257,11 @@ def remove_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", max_
     A cut reaches from the first leaked word to the next kept one. Documents
     without leaks keep their text as it is.
     """
-    found = find_leaks(docs.withColumnRenamed("leak", hidden := unused_name(docs, "leak")), items, text_col=text_col, **options)
+    found = find_leaks(docs.withColumnRenamed("leak", hidden := unused_name(docs, "leak")), items, text_col=text_col, with_rest=True, **options)
     hit = F.aggregate("leak.spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
     kept = found.filter(hit <= F.col("leak.n_words") * F.lit(float(max_coverage)))
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([without_spans(t, s) for t, s in zip(texts, spans)], dtype=object)
-
-    starts = F.transform("leak.spans", lambda s: F.array(s["start"], s["end"]))
-    text = F.when(F.size("leak.spans") > 0, cut(F.col(text_col).cast("binary"), starts)).otherwise(F.col(text_col))
+    # The scan cuts the texts too: a second function would keep another Python process per task, with memory of its own.
+    text = F.when(F.size("leak.spans") > 0, F.col("leak.rest")).otherwise(F.col(text_col))
     return kept.withColumn(text_col, text).drop("leak").withColumnRenamed(hidden, "leak")
 
 

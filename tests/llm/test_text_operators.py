@@ -104,6 +104,13 @@ def test_leaks_are_cut(spark):
     assert decontamination.remove_leaks(frame(spark, []), none).count() == 0
 
 
+def test_leaks_are_found_and_cut_by_one_python_step(spark):
+    """Each further step would keep another Python process per task."""
+    items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
+    plan = decontamination.remove_leaks(frame(spark, [(1, "x a b c y z z z z z")]), items)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 # Near duplicates
 
 
